@@ -26,11 +26,12 @@ RETURN_COLUMNS = ["asof_dt", "currency", "spot_return", "carry_return", "total_r
 
 
 def returns_on_panel(spot: DataFrame, carry: DataFrame, n_days: int = 1, tenor: str = "3M",
-                     year_fraction: float | None = None) -> DataFrame:
+                     year_fraction: float | None = None, keep_inputs: bool = False) -> DataFrame:
     """Returns from ``(asof_dt, currency, spot)`` and ``(asof_dt, currency, carry)``.
 
     Rows with a NULL or NaN input or output are dropped.  ``year_fraction``
-    defaults to ``tenor_days / 360`` of the tenor.
+    defaults to ``tenor_days / 360`` of the tenor.  ``keep_inputs`` also
+    returns ``spot``, ``spot_prev``, ``carry``, ``carry_prev`` and ``step``.
     """
     days, trading = tenor_params(tenor)
     frac = days / 360.0 if year_fraction is None else year_fraction
@@ -38,21 +39,23 @@ def returns_on_panel(spot: DataFrame, carry: DataFrame, n_days: int = 1, tenor:
     stepped = with_step(panel, observation_calendar(panel, n_days))
     joined = with_prior(stepped, ["spot", "carry"], n_days)
     measures = return_columns("spot_prev", "spot", "carry_prev", "carry", n_days, trading, frac)
-    out = joined.select("asof_dt", "currency", "spot", "spot_prev", "carry", "carry_prev",
+    out = joined.select("asof_dt", "currency", "step", "spot", "spot_prev", "carry", "carry_prev",
                         *[c.alias(k) for k, c in measures.items()])
     out = drop_incomplete(out)
+    if keep_inputs:
+        return out.withColumn("year", F.year("asof_dt").cast("int"))
     return out.select("asof_dt", "currency", "spot_return", "carry_return", "total_return",
                       F.year("asof_dt").cast("int").alias("year"))
 
 
 def returns_from_store(rates: DataFrame, carry: DataFrame, n_days: int = 1, tenor: str = "3M",
                        start: date | str | None = None, end: date | str | None = None,
-                       ccys: Sequence[str] | None = None) -> DataFrame:
+                       ccys: Sequence[str] | None = None, keep_inputs: bool = False) -> DataFrame:
     """Returns from the stored rate and carry tables, carry read at the tenor's days."""
     days, _ = tenor_params(tenor)
     spot = spot_panel(rates, start, end, ccys)
     c = resolved_carry(carry, days, start, end, ccys).drop("tenor_days")
-    return returns_on_panel(spot, c, n_days, tenor)
+    return returns_on_panel(spot, c, n_days, tenor, keep_inputs=keep_inputs)
 
 
 def build_return_table(spark: SparkSession, source_dir: str, n_days: int = 1, tenor: str = "3M",

@@ -58,8 +58,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True once a write into ``path`` has committed."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    """True once a write into ``path`` has committed at least one partition (or an empty table)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return False
+    return any(not s.getPath().getName().startswith(".spark-staging") for s in fs.listStatus(p))
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -90,7 +93,10 @@ def read_table_storage(spark: SparkSession, spec: TableSpec, path: str) -> DataF
 def _with_partition(df: DataFrame, spec: TableSpec) -> DataFrame:
     if spec.partition_col in df.columns:
         return df
-    return df.withColumn(spec.partition_col, F.year("asof_dt"))
+    if spec.partition_buckets:
+        bucket = F.pmod(F.xxhash64(*spec.keys), F.lit(spec.partition_buckets)).cast("int")
+        return df.withColumn(spec.partition_col, bucket)
+    return df.withColumn(spec.partition_col, F.year(spec.partition_from))
 
 
 def validate_keys(batch: DataFrame, keys: Sequence[str]) -> list[str]:

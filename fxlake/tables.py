@@ -81,8 +81,10 @@ RATE_FIXES_SCHEMA = T.StructType(
 class TableSpec:
     """A keyed lake table: its schema, key and storage partition column.
 
-    ``partition_col`` is derived from ``asof_dt`` (its calendar year) so that
-    an upsert rewrites only the years its batch touches.  ``hidden_partition``
+    ``partition_col`` is the calendar year of ``partition_from`` (``asof_dt``
+    unless stated) so that an upsert rewrites only the years its batch touches.
+    A table with ``partition_buckets`` is partitioned by a hash of its key
+    instead, for tables whose rows carry no fixed date.  ``hidden_partition``
     marks a partition column that is storage-only and dropped on read.
     """
 
@@ -91,6 +93,8 @@ class TableSpec:
     keys: tuple[str, ...]
     partition_col: str = "year"
     hidden_partition: bool = True
+    partition_from: str = "asof_dt"
+    partition_buckets: int | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -101,6 +105,59 @@ EXCHANGE_RATE = TableSpec("exchange_rate", EXCHANGE_RATE_SCHEMA, RATE_KEYS)
 FX_CARRY = TableSpec("fx_carry", FX_CARRY_SCHEMA, CARRY_KEYS)
 FX_RETURN = TableSpec("fx_return", FX_RETURN_SCHEMA, RETURN_KEYS, hidden_partition=False)
 
+FEED_QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("quote_id", T.LongType()),
+        T.StructField("asof_dt", T.DateType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("tenor", T.StringType()),
+        T.StructField("quote", T.DoubleType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+# Rejected feed records, keyed by record id and stored by arrival year.
+FEED_QUARANTINE = TableSpec("feed_quarantine", FEED_QUARANTINE_SCHEMA, ("quote_id",),
+                            partition_from="received_at")
+
+FEED_LATEST_SCHEMA = T.StructType(
+    [
+        T.StructField("quote_id", T.LongType()),
+        T.StructField("asof_dt", T.DateType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("tenor", T.StringType()),
+        T.StructField("quote", T.DoubleType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+)
+LATEST_SPOT_SCHEMA = T.StructType(
+    [
+        T.StructField("currency", T.StringType()),
+        T.StructField("asof_dt", T.DateType()),
+        T.StructField("quote", T.DoubleType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+)
+# Each currency's most recent spot quote.
+LATEST_SPOT = TableSpec("latest_spot", LATEST_SPOT_SCHEMA, ("currency",), partition_col="bucket",
+                        partition_buckets=16)
+
+QUOTE_COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("n_records", T.LongType()),
+        T.StructField("n_spot", T.LongType()),
+    ]
+)
+# Arrivals per currency and hour of arrival.
+QUOTE_COUNTS = TableSpec("quote_counts_by_hour", QUOTE_COUNTS_SCHEMA, ("window_start", "currency"),
+                         partition_from="window_start")
+
+# The winning feed record per (asof_dt, currency, tenor), kept so that later
+# arrivals can be compared with the current winner.
+FEED_LATEST = TableSpec("feed_latest", FEED_LATEST_SCHEMA, ("asof_dt", "currency", "tenor"))
+
 
 def source_path(root: str, name: str) -> str:
     """Path of a stored input table ``name`` under a source folder."""

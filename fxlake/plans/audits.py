@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fxlake.functions.measures import nan_to_null
 from fxlake.operators.calendar import observation_calendar, with_prior, with_step
 from fxlake.operators.keys import unique_valid
+from fxlake.plans import sql_parts as sql
 from fxlake.plans.common import Inputs
 from fxlake.sources.store import spot_panel
 from fxlake.tables import RATE_KEYS
@@ -78,3 +79,42 @@ def spot_jump_outliers(spark: SparkSession, source_dir: str, threshold: float =
     return (joined.where(ok).select("asof_dt", "currency", F.col("spot_prev").alias("prev_spot"), "spot",
                                     move.alias("move"))
             .where(F.abs(F.col("move")) > F.lit(threshold)))
+
+
+# DuckDB statements of the audits, used by the tests as independent checks.
+DUPLICATE_KEYS_SQL = f"""
+SELECT asof_dt, currency, tenor_days, count(*) AS n_rows,
+       count(DISTINCT (tenor, rate, UnitPerUSD)) AS n_distinct,
+       min({sql.num('rate')}) AS min_rate, max({sql.num('rate')}) AS max_rate
+FROM rate_store GROUP BY asof_dt, currency, tenor_days HAVING count(*) >= 2
+"""
+
+SPOT_JUMPS_SQL = f"""
+WITH s AS ({sql.resolved('rate_store', 'UnitPerUSD', 'tenor_days = 0')}),
+cal AS (SELECT asof_dt, row_number() OVER (ORDER BY asof_dt) AS step FROM (SELECT DISTINCT asof_dt FROM s)),
+p AS (SELECT s.*, cal.step FROM s JOIN cal USING (asof_dt)),
+j AS (SELECT c.asof_dt, c.currency, o.val AS prev_spot, c.val AS spot, o.val / c.val - 1 AS move
+      FROM p c JOIN p o ON o.currency = c.currency AND o.step = c.step - 1 WHERE c.val > 0 AND o.val > 0)
+SELECT * FROM j WHERE abs(move) > 0.1
+"""
+
+STALE_RUNS_SQL = f"""
+WITH v AS (SELECT currency, asof_dt, {sql.num('rate')} AS r FROM rate_store WHERE tenor_days = 0 AND asof_dt IS NOT NULL),
+u AS (SELECT currency, asof_dt, min(r) AS rate FROM v WHERE r IS NOT NULL GROUP BY currency, asof_dt
+      HAVING min(r) = max(r)),
+f AS (SELECT *, CASE WHEN lag(rate) OVER w IS NULL OR lag(rate) OVER w <> rate THEN 1 ELSE 0 END AS new_run
+      FROM u WINDOW w AS (PARTITION BY currency ORDER BY asof_dt)),
+g AS (SELECT *, sum(new_run) OVER (PARTITION BY currency ORDER BY asof_dt ROWS UNBOUNDED PRECEDING) AS run FROM f)
+SELECT currency, min(asof_dt) AS start_dt, max(asof_dt) AS end_dt, CAST(count(*) AS INTEGER) AS run_len,
+       min(rate) AS rate FROM g GROUP BY currency, run HAVING count(*) >= 5
+"""
+
+PANEL_GAPS_SQL = f"""
+WITH s AS (SELECT currency, asof_dt, max(CASE WHEN {sql.num('rate')} IS NOT NULL THEN 1 ELSE 0 END) AS has_value
+           FROM rate_store WHERE tenor_days = 0 AND asof_dt IS NOT NULL GROUP BY currency, asof_dt),
+cal AS (SELECT DISTINCT asof_dt FROM s),
+span AS (SELECT currency, min(asof_dt) AS lo, max(asof_dt) AS hi FROM s GROUP BY currency),
+grid AS (SELECT span.currency, cal.asof_dt FROM span JOIN cal ON cal.asof_dt BETWEEN span.lo AND span.hi)
+SELECT g.currency, g.asof_dt, CASE WHEN s.currency IS NULL THEN 'missing' ELSE 'empty' END AS kind
+FROM grid g LEFT JOIN s USING (currency, asof_dt) WHERE s.currency IS NULL OR s.has_value = 0
+"""

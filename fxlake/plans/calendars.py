@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlake.functions.dates import imm_code, imm_date, next_imm_date, third_wednesday
+from fxlake.plans import sql_parts as sql
 from fxlake.plans.common import Inputs
 
 
@@ -50,3 +51,28 @@ def tag_imm_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
     rates = Inputs(spark, source_dir).rates()
     nxt = next_imm_date("asof_dt")
     return rates.select("*", nxt.alias("next_imm"), imm_code(nxt).alias("imm_code"))
+
+
+# DuckDB statements of the IMM calendar jobs, used by the tests as independent checks.
+NEXT_IMM_SQL = f"""
+SELECT asof_dt, {sql.imm('asof_dt')} AS next_imm, CAST({sql.imm('asof_dt')} - asof_dt AS INTEGER) AS days_to_imm
+FROM (SELECT DISTINCT asof_dt FROM rate_store WHERE asof_dt IS NOT NULL)
+"""
+
+IMM_OFFSETS_SQL = f"""
+SELECT asof_dt, CAST(o AS INTEGER) AS "offset", {sql.imm('asof_dt', 'o')} AS imm_date
+FROM (SELECT DISTINCT asof_dt FROM rate_store WHERE asof_dt IS NOT NULL), range(-4, 9) AS t(o)
+"""
+
+THIRD_WEDNESDAYS_SQL = f"""
+SELECT CAST(year(m) AS INTEGER) AS year, CAST(month(m) AS INTEGER) AS month, {sql.third_wed('m')} AS third_wed,
+       month(m) % 3 = 0 AS is_imm
+FROM (SELECT CAST(unnest(generate_series(CAST(date_trunc('month', min(asof_dt)) AS DATE),
+                                        CAST(date_trunc('month', max(asof_dt)) AS DATE), INTERVAL 1 MONTH))
+                  AS DATE) AS m
+      FROM rate_store)
+"""
+
+TAG_IMM_SQL = f"""
+SELECT *, {sql.imm('asof_dt')} AS next_imm, strftime({sql.imm('asof_dt')}, '%Y-%m') AS imm_code FROM rate_store
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxlake.functions.measures import annualized_carry, nan_to_null
+from fxlake.plans import sql_parts as sql
 from fxlake.operators.keys import resolve_unique, unique_valid
 from fxlake.operators.panel import currency_filter, date_filter, tenor_filter
 from fxlake.plans.common import Inputs, Lake, lake_carry
@@ -146,3 +147,71 @@ def implied_points_from_store(spark: SparkSession, source_dir: str) -> DataFrame
             .select("asof_dt", "currency", "tenor_days", "spot_rate", "forward_rate",
                     (F.col("forward_rate") - F.col("spot_rate")).alias("points")))
 
+
+
+# DuckDB statements of the carry jobs, used by the tests as independent checks.
+def _carry_sql(tenor_where: str) -> str:
+    return (f"WITH r AS ({sql.resolved('rate_store', 'UnitPerUSD')}), "
+            f"f AS (SELECT * FROM r WHERE {tenor_where}), s AS (SELECT asof_dt, currency, val AS spot FROM r "
+            f"WHERE tenor_days = 0) "
+            f"SELECT f.asof_dt, f.currency, f.tenor_days, CASE WHEN s.spot <> 0 AND f.val / s.spot > 0 "
+            f"THEN ln(f.val / s.spot) * (360.0 / f.tenor_days) END AS carry "
+            f"FROM f LEFT JOIN s USING (asof_dt, currency)")
+
+
+CARRY_3M_SQL = _carry_sql("tenor_days = 90")
+CARRY_ALL_TENORS_SQL = _carry_sql("tenor_days > 0")
+
+CARRY_BACKLOG_SQL = """
+SELECT DISTINCT asof_dt, currency, tenor_days FROM rate_store r
+WHERE asof_dt IS NOT NULL AND tenor_days > 0
+  AND NOT EXISTS (SELECT 1 FROM carry_store c WHERE c.asof_dt = r.asof_dt AND c.currency = r.currency
+                  AND c.tenor_days = r.tenor_days)
+"""
+
+CARRY_CURVE_WIDE_SQL = f"""
+WITH k AS ({sql.resolved('carry_store', 'carry')})
+SELECT asof_dt, currency,
+       max(CASE WHEN tenor_days = 30 THEN val END) AS c1m, max(CASE WHEN tenor_days = 90 THEN val END) AS c3m,
+       max(CASE WHEN tenor_days = 180 THEN val END) AS c6m, max(CASE WHEN tenor_days = 360 THEN val END) AS c1y,
+       max(CASE WHEN tenor_days = 360 THEN val END) - max(CASE WHEN tenor_days = 30 THEN val END) AS slope
+FROM k GROUP BY asof_dt, currency
+"""
+
+_RANKED = f"""
+WITH v AS (SELECT asof_dt, currency, {sql.num('carry')} AS c FROM carry_store WHERE tenor_days = 90),
+u AS (SELECT asof_dt, currency, min(c) AS carry FROM v WHERE c IS NOT NULL GROUP BY asof_dt, currency
+      HAVING min(c) = max(c)),
+ranked AS (SELECT asof_dt, currency, carry,
+                  CAST(rank() OVER (PARTITION BY asof_dt ORDER BY carry DESC) AS INTEGER) AS rank_desc,
+                  count(*) OVER (PARTITION BY asof_dt) AS n_ccy FROM u)"""
+
+CARRY_RANK_SQL = _RANKED + """
+SELECT asof_dt, currency, carry, rank_desc, n_ccy,
+       CASE WHEN n_ccy = 1 THEN 0.0 ELSE CAST(rank_desc - 1 AS DOUBLE) / CAST(n_ccy - 1 AS DOUBLE) END AS pct
+FROM ranked
+"""
+
+CARRY_SPREAD_SQL = _RANKED + """,
+pos AS (SELECT *, row_number() OVER (PARTITION BY asof_dt ORDER BY carry DESC) AS hi,
+               row_number() OVER (PARTITION BY asof_dt ORDER BY carry ASC) AS lo FROM ranked)
+SELECT asof_dt, max(n_ccy) AS n_ccy, avg(CASE WHEN hi <= 3 THEN carry END) AS top_avg,
+       avg(CASE WHEN lo <= 3 THEN carry END) AS bottom_avg,
+       avg(CASE WHEN hi <= 3 THEN carry END) - avg(CASE WHEN lo <= 3 THEN carry END) AS spread
+FROM pos WHERE n_ccy >= 6 GROUP BY asof_dt
+"""
+
+IMPLIED_POINTS_SQL = f"""
+WITH r AS ({sql.resolved('rate_store', 'rate')})
+SELECT f.asof_dt, f.currency, f.tenor_days, s.val AS spot_rate, f.val AS forward_rate, f.val - s.val AS points
+FROM (SELECT * FROM r WHERE tenor_days > 0) f
+LEFT JOIN (SELECT * FROM r WHERE tenor_days = 0) s USING (asof_dt, currency)
+"""
+
+CARRY_CONSISTENCY_SQL = f"""
+WITH rec AS ({_carry_sql('tenor_days > 0')}),
+st AS (SELECT DISTINCT asof_dt, currency, tenor_days, {sql.num('carry')} AS stored FROM carry_store)
+SELECT st.asof_dt, st.currency, st.tenor_days, st.stored, rec.carry AS recomputed
+FROM st JOIN rec USING (asof_dt, currency, tenor_days)
+WHERE (st.stored IS NULL) <> (rec.carry IS NULL) OR abs(st.stored - rec.carry) > 1e-6
+"""

@@ -66,3 +66,36 @@ def apply_rate_fixes(spark: SparkSession, source_dir: str, lake_dir: str | None
     ensure_store_tables(spark, inp, lake)
     apply_fixes(spark, inp.fixes(), lake)
     return lake_rates(spark, lake)
+
+
+# DuckDB statements of the correction jobs, used by the tests as independent checks.
+_REDUCED = """
+red AS (SELECT * EXCLUDE (rk) FROM (SELECT *, row_number() OVER (PARTITION BY asof_dt, currency, tenor_days
+                                    ORDER BY received_at DESC, fix_id DESC) AS rk FROM rate_fixes) WHERE rk = 1)"""
+
+DEDUP_FIXES_SQL = "WITH " + _REDUCED + " SELECT * FROM red"
+
+UPSERT_PREVIEW_SQL = "WITH " + _REDUCED + """
+SELECT asof_dt, currency, tenor_days, tenor, rate, UnitPerUSD, 'stored' AS origin FROM rate_store s
+WHERE NOT EXISTS (SELECT 1 FROM red b WHERE b.asof_dt IS NOT DISTINCT FROM s.asof_dt
+                  AND b.currency IS NOT DISTINCT FROM s.currency AND b.tenor_days IS NOT DISTINCT FROM s.tenor_days)
+UNION ALL
+SELECT asof_dt, currency, tenor_days, tenor, rate, UnitPerUSD,
+       CASE WHEN EXISTS (SELECT 1 FROM rate_store s WHERE b.asof_dt IS NOT DISTINCT FROM s.asof_dt
+                         AND b.currency IS NOT DISTINCT FROM s.currency
+                         AND b.tenor_days IS NOT DISTINCT FROM s.tenor_days)
+            THEN 'replaced' ELSE 'inserted' END
+FROM red b
+"""
+
+APPLY_FIXES_SQL = "SELECT * EXCLUDE (origin) FROM (" + UPSERT_PREVIEW_SQL + ")"
+
+ROWS_REPLACED_SQL = "WITH " + _REDUCED + """
+SELECT s.asof_dt, s.currency, s.tenor_days, s.rate AS old_rate, b.rate AS new_rate,
+       NOT ((s.rate IS NULL AND b.rate IS NULL)
+            OR (s.rate IS NOT NULL AND b.rate IS NOT NULL AND NOT isnan(s.rate) AND NOT isnan(b.rate)
+                AND s.rate = b.rate)) AS changed,
+       b.fix_id
+FROM rate_store s JOIN red b ON b.asof_dt IS NOT DISTINCT FROM s.asof_dt
+  AND b.currency IS NOT DISTINCT FROM s.currency AND b.tenor_days IS NOT DISTINCT FROM s.tenor_days
+"""

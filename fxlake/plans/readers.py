@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fxlake.functions.measures import nan_to_null
 from fxlake.operators.calendar import observation_calendar as calendar_of
 from fxlake.operators.panel import currency_filter, date_filter, pivot_by_currency, select_quote, tenor_filter
+from fxlake.plans import sql_parts as sql
 from fxlake.plans.common import Inputs
 from fxlake.sources.store import resolved_carry, spot_panel
 
@@ -117,3 +118,42 @@ def observation_calendar(spark: SparkSession, source_dir: str, n_days: int = 1,
     panel = s.join(c, ["asof_dt", "currency"], "inner")
     counts = panel.groupBy("asof_dt").agg(F.count_distinct("currency").alias("n_ccy"))
     return calendar_of(panel, n_days).join(counts, "asof_dt").select("asof_dt", "step", "prev_dt", "n_ccy")
+
+
+# DuckDB statements of the readers' default runs, used by the tests as independent checks.
+READ_SPOT_SQL = f"""
+SELECT asof_dt, currency, {sql.num('UnitPerUSD')} AS spot FROM rate_store
+WHERE tenor_days = 0 AND asof_dt IS NOT NULL
+"""
+
+READ_FORWARD_SQL = f"""
+SELECT asof_dt, currency, tenor_days, {sql.num('UnitPerUSD')} AS forward FROM rate_store
+WHERE tenor_days > 0 AND asof_dt IS NOT NULL
+"""
+
+READ_CARRY_SQL = f"""
+SELECT asof_dt, currency, {sql.num('carry')} AS carry FROM carry_store
+WHERE tenor_days = 90 AND asof_dt IS NOT NULL
+"""
+
+DATE_BOUNDS_SQL = """
+SELECT 'rate_store' AS table_name, tenor_days, min(asof_dt) AS first_dt, max(asof_dt) AS last_dt,
+       count(*) AS n_rows FROM rate_store GROUP BY tenor_days
+UNION ALL
+SELECT 'carry_store', tenor_days, min(asof_dt), max(asof_dt), count(*) FROM carry_store GROUP BY tenor_days
+"""
+
+CURRENCY_UNIVERSE_SQL = f"""
+SELECT currency, tenor_days, count(DISTINCT asof_dt) AS n_dates, count({sql.num('rate')}) AS n_values,
+       min(asof_dt) AS first_dt, max(asof_dt) AS last_dt
+FROM rate_store GROUP BY currency, tenor_days
+"""
+
+OBSERVATION_CALENDAR_SQL = f"""
+WITH s AS ({sql.resolved('rate_store', 'UnitPerUSD', 'tenor_days = 0')}),
+c AS ({sql.resolved('carry_store', 'carry', 'tenor_days = 90')}),
+panel AS (SELECT asof_dt, s.currency FROM s JOIN c USING (asof_dt, currency)),
+d AS (SELECT asof_dt, count(DISTINCT currency) AS n_ccy FROM panel GROUP BY asof_dt)
+SELECT asof_dt, row_number() OVER (ORDER BY asof_dt) AS step, lag(asof_dt, 1) OVER (ORDER BY asof_dt) AS prev_dt,
+       n_ccy FROM d
+"""

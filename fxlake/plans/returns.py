@@ -20,7 +20,8 @@ from fxlake.operators.panel import currency_filter, date_filter, drop_incomplete
 from fxlake.plans.common import Inputs, Lake, lake_returns, tenor_params
 from fxlake.sources.lake import upsert
 from fxlake.sources.store import resolved_carry, spot_panel
-from fxlake.tables import FX_RETURN, TENOR_DAYS
+from fxlake.plans import sql_parts as sql
+from fxlake.tables import FX_RETURN, TENOR_DAYS, TRADING_DAYS
 
 RETURN_COLUMNS = ["asof_dt", "currency", "spot_return", "carry_return", "total_return", "year"]
 
@@ -143,39 +144,26 @@ def returns_wide_panel(spark: SparkSession, source_dir: str, ccys: Sequence[str]
     return rows.groupBy("asof_dt").pivot("currency", values).agg(F.first("total_return")).orderBy("asof_dt")
 
 
-# DuckDB statement of the daily 3M, one-step returns over the stored tables
-# ``rate_store`` and ``carry_store``, used by the tests as an independent check.
-DAILY_RETURNS_SQL = """
-WITH spot AS (
-  SELECT asof_dt, currency,
-         CASE WHEN min(v) = max(v) AND count(v) = count(*) THEN min(v) END AS spot
-  FROM (SELECT asof_dt, currency, CASE WHEN isnan(UnitPerUSD) THEN NULL ELSE UnitPerUSD END AS v
-        FROM rate_store WHERE tenor_days = 0 AND asof_dt IS NOT NULL)
-  GROUP BY asof_dt, currency
-), carry AS (
-  SELECT asof_dt, currency,
-         CASE WHEN min(v) = max(v) AND count(v) = count(*) THEN min(v) END AS carry
-  FROM (SELECT asof_dt, currency, CASE WHEN isnan(carry) THEN NULL ELSE carry END AS v
-        FROM carry_store WHERE tenor_days = 90 AND asof_dt IS NOT NULL)
-  GROUP BY asof_dt, currency
-), panel AS (
-  SELECT * FROM spot JOIN carry USING (asof_dt, currency)
-), cal AS (
-  SELECT asof_dt, row_number() OVER (ORDER BY asof_dt) AS step FROM (SELECT DISTINCT asof_dt FROM panel)
-), p AS (
-  SELECT panel.*, cal.step FROM panel JOIN cal USING (asof_dt)
-), j AS (
-  SELECT cur.asof_dt, cur.currency, prv.spot AS x0, cur.spot AS x1, prv.carry AS c0, cur.carry AS c1
-  FROM p AS cur JOIN p AS prv ON prv.currency = cur.currency AND prv.step = cur.step - 1
-  WHERE prv.spot IS NOT NULL AND cur.spot IS NOT NULL AND cur.spot <> 0
-    AND prv.carry IS NOT NULL AND cur.carry IS NOT NULL
-), r AS (
-  SELECT asof_dt, currency, x0 / x1 AS ratio,
-         exp(c1 * 0.25 * CAST(64 AS DOUBLE) / CAST(65 AS DOUBLE) - c0 * 0.25) AS g
-  FROM j
-)
-SELECT asof_dt, currency, ratio - 1 AS spot_return, 1 - g AS carry_return, ratio - g AS total_return,
-       CAST(year(asof_dt) AS INTEGER) AS year
-FROM r
-WHERE NOT isnan(ratio) AND NOT isnan(g) AND NOT isnan(ratio - g)
+# DuckDB statements of the return jobs, used by the tests as independent checks.
+DAILY_RETURNS_SQL = sql.daily_returns_sql(1) + """
+SELECT asof_dt, currency, spot_return, carry_return, total_return, year FROM ret"""
+
+WEEKLY_RETURNS_SQL = sql.daily_returns_sql(5) + """
+SELECT asof_dt, currency, spot_return, carry_return, total_return, year FROM ret"""
+
+MONTHLY_RETURNS_SQL = sql.daily_returns_sql(21) + """
+SELECT asof_dt, currency, spot_return, carry_return, total_return, year FROM ret"""
+
+RETURNS_BY_TENOR_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS tenor, * FROM ({sql.daily_returns_sql(1, TENOR_DAYS[t], TRADING_DAYS[t])} "
+    f"SELECT asof_dt, currency, spot_return, carry_return, total_return, year FROM ret)"
+    for t in TENOR_DAYS)
+
+SPOT_RETURNS_SQL = f"""
+WITH s AS ({sql.resolved('rate_store', 'UnitPerUSD', 'tenor_days = 0')}),
+cal AS (SELECT asof_dt, row_number() OVER (ORDER BY asof_dt) AS step FROM (SELECT DISTINCT asof_dt FROM s)),
+p AS (SELECT s.*, cal.step FROM s JOIN cal USING (asof_dt))
+SELECT c.asof_dt, c.currency, o.val / c.val - 1 AS spot_return, CAST(year(c.asof_dt) AS INTEGER) AS year
+FROM p c JOIN p o ON o.currency = c.currency AND o.step = c.step - 1
+WHERE c.val IS NOT NULL AND c.val <> 0 AND o.val IS NOT NULL AND o.val <> 0
 """

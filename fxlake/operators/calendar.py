@@ -4,10 +4,17 @@
 appear anywhere in a panel, not the previous row of each currency: a
 currency with no row on exactly that date gets no prior value.
 
-The calendar holds one row per business date (about 260 per year), however
-many currencies or rows the panel has, so numbering it with one ordered
-window is cheap; the join back to the panel is left to adaptive execution,
-which broadcasts it after measuring its size.
+The calendar holds one row per distinct date, so its size is bounded by
+the span of calendar days the data covers (about 260 business days a year,
+under 40,000 rows for a century), however many currencies or rows the panel
+has.  Numbering it with one ordered window is therefore cheap, and it is
+broadcast to the panel instead of shuffling the panel by date.
+
+Prior values are fetched with a window partitioned by series (currency)
+over an exact step offset.  After key resolution a series has at most one
+row per calendar date, so each window partition is bounded by the calendar
+length too, and the lookup costs one shuffle of the panel rather than the
+two a self-join needs.
 """
 
 from __future__ import annotations
@@ -33,18 +40,16 @@ def observation_calendar(panel: DataFrame, n_days: int = 1, date_col: str = "aso
 
 
 def with_step(panel: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Attach each row's calendar ``step``."""
-    return panel.join(calendar.select("asof_dt", "step"), "asof_dt", "inner")
+    """Attach each row's calendar ``step`` (the calendar is broadcast; see the module notes)."""
+    return panel.join(F.broadcast(calendar.select("asof_dt", "step")), "asof_dt", "inner")
 
 
-def with_prior(panel: DataFrame, cols: Sequence[str], n_days: int, by: Sequence[str] = ("currency",),
-               how: str = "inner") -> DataFrame:
-    """Join each row to the same series' row exactly ``n_days`` steps earlier.
+def with_prior(panel: DataFrame, cols: Sequence[str], n_days: int, by: Sequence[str] = ("currency",)) -> DataFrame:
+    """Add ``<col>_prev``: the same series' value exactly ``n_days`` calendar steps earlier.
 
-    ``panel`` needs a ``step`` column; the prior values arrive as
-    ``<col>_prev``.  The join is on ``(by..., step)``, so every series is
-    spread over many tasks rather than held in one.
+    ``panel`` needs a ``step`` column and at most one row per ``(by..., step)``.
+    The value is NULL when the series has no row on exactly that step; gaps
+    are never bridged.
     """
-    prior = panel.select(*by, (F.col("step") + n_days).alias("step"),
-                         *[F.col(c).alias(f"{c}_prev") for c in cols])
-    return panel.join(prior, [*by, "step"], how)
+    w = Window.partitionBy(*by).orderBy("step").rangeBetween(-n_days, -n_days)
+    return panel.select("*", *[F.first(c).over(w).alias(f"{c}_prev") for c in cols])

@@ -48,8 +48,13 @@ def quarantine(feed: DataFrame) -> DataFrame:
 
 
 def stageable(feed: DataFrame) -> DataFrame:
-    """Records staging accepts (date, currency and tenor valid), once per ``quote_id``."""
-    return drop_redeliveries(feed).where(rejection_reason(include_quote=False).isNull())
+    """Records staging accepts (date, currency and tenor valid).
+
+    Re-delivered copies are not removed here: they are identical, so the
+    latest-wins choice that follows is the same with or without them, and
+    skipping the removal saves a shuffle of the whole feed.
+    """
+    return feed.where(rejection_reason(include_quote=False).isNull())
 
 
 def clean_quotes(feed: DataFrame) -> DataFrame:

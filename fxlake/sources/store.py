@@ -11,6 +11,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from fxlake.operators.keys import keep_last, resolve_unique
 from fxlake.operators.panel import currency_filter, date_filter, tenor_filter
 from fxlake.tables import EXCHANGE_RATE_SCHEMA, FX_CARRY_SCHEMA, RATE_FIXES_SCHEMA, RATE_KEYS
@@ -43,7 +45,17 @@ def resolved_rate(
     NULL date are ignored; a key whose rows disagree gets NULL.
     """
     sel = rates.where(date_filter(start, end) & currency_filter(ccys) & tenor_filter(tenor_days))
-    return resolve_unique(sel, list(RATE_KEYS), value, out or value)
+    return _resolve(sel, tenor_days, value, out or value)
+
+
+def _resolve(sel: DataFrame, tenor_days, value: str, out: str) -> DataFrame:
+    # With one tenor, grouping by (asof_dt, currency) leaves the result hash
+    # partitioned on the keys the spot/carry/forward joins use, so they need
+    # no further shuffle.
+    if isinstance(tenor_days, int):
+        one = resolve_unique(sel, ["asof_dt", "currency"], value, out)
+        return one.select("asof_dt", "currency", F.lit(tenor_days).cast("int").alias("tenor_days"), out)
+    return resolve_unique(sel, list(RATE_KEYS), value, out)
 
 
 def resolved_carry(
@@ -55,7 +67,7 @@ def resolved_carry(
 ) -> DataFrame:
     """One stored carry per ``(asof_dt, currency, tenor_days)``, NULL where rows disagree."""
     sel = carry.where(date_filter(start, end) & currency_filter(ccys) & tenor_filter(tenor_days))
-    return resolve_unique(sel, list(RATE_KEYS), "carry")
+    return _resolve(sel, tenor_days, "carry", "carry")
 
 
 def spot_panel(rates: DataFrame, start=None, end=None, ccys=None) -> DataFrame:

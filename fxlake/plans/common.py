@@ -48,6 +48,10 @@ class Lake:
     def progress(self, name: str) -> str:
         return f"{self.root}/_progress/{name}"
 
+    def runs(self, name: str) -> str:
+        """Folder of the batches a job has staged, one subfolder per run."""
+        return f"{self.root}/_runs/{name}"
+
     def state(self, name: str) -> str:
         return f"{self.root}/_state/{name}"
 
@@ -87,12 +91,14 @@ def ensure_store_tables(spark: SparkSession, inputs: Inputs, lake: Lake, carry:
         adopt_table(spark, inputs.carry(), FX_CARRY, lake.fx_carry)
 
 
-def lake_rates(spark: SparkSession, lake: Lake) -> DataFrame:
-    return read_table(spark, EXCHANGE_RATE, lake.exchange_rate)
+def lake_rates(spark: SparkSession, lake: Lake, start=None, end=None) -> DataFrame:
+    """The lake's ``exchange_rate``; with bounds, only the partitions covering them are read."""
+    return read_table(spark, EXCHANGE_RATE, lake.exchange_rate, start, end)
 
 
-def lake_carry(spark: SparkSession, lake: Lake) -> DataFrame:
-    return read_table(spark, FX_CARRY, lake.fx_carry)
+def lake_carry(spark: SparkSession, lake: Lake, start=None, end=None) -> DataFrame:
+    """The lake's ``fx_carry``; with bounds, only the partitions covering them are read."""
+    return read_table(spark, FX_CARRY, lake.fx_carry, start, end)
 
 
 def lake_returns(spark: SparkSession, lake: Lake, tenor: str = "3M", n_days: int = 1) -> DataFrame:

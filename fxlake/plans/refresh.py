@@ -40,7 +40,10 @@ def refresh_returns(spark: SparkSession, lake: Lake, dates: DataFrame, n_days: i
         return
     window = cal.where(F.col("step").between(lo - n_days, hi))
     lo_dt, hi_dt = window.agg(F.min("asof_dt"), F.max("asof_dt")).first()
-    sliced = panel.where(date_filter(lo_dt, hi_dt) & currency_filter(ccys))
+    # Read again only the partitions spanning the affected steps and their priors.
+    sliced = (spot_panel(lake_rates(spark, lake, lo_dt, hi_dt), ccys=ccys)
+              .join(resolved_carry(lake_carry(spark, lake, lo_dt, hi_dt), days, ccys=ccys).drop("tenor_days"),
+                    ["asof_dt", "currency"]))
     stepped = with_step(sliced, cal)
     joined = with_prior(stepped, ["spot", "carry"], n_days).join(targets, "step", "left_semi")
     frac = days / 360.0
@@ -82,7 +85,7 @@ def refresh_date_range(spark: SparkSession, source_dir: str, start=None, end=Non
     if start is None:
         return lake_returns(spark, lake, tenor, n_days)
     in_slice = date_filter(start, end) & currency_filter(ccys)
-    rates = lake_rates(spark, lake)
+    rates = lake_rates(spark, lake, start, end)
     upsert(spark, carry_rows(rates, None, start, end, ccys), FX_CARRY, lake.fx_carry, unique=True)
     dates = rates.where(in_slice).select("asof_dt").distinct()
     refresh_returns(spark, lake, dates, n_days, tenor, ccys)

@@ -1,4 +1,4 @@
-"""DuckDB text shared by the reference statements of the jobs.
+"""DuckDB text shared by the SQL statements of the jobs.
 
 The statements restate each job's rules in plain SQL over the input tables
 (registered as views under their table names) and serve as independent

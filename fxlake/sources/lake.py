@@ -1,14 +1,14 @@
-"""Keyed Parquet tables partitioned by year, and the upsert that maintains them.
+"""Keyed Parquet tables partitioned by date, and the upsert that maintains them.
 
-A lake table is a Parquet directory partitioned by the calendar year of
-``asof_dt``.  An upsert reads only the years its batch touches, drops stored
-rows whose key the batch holds (NULL key parts match NULL), appends the batch,
-stages the merged years under the session's checkpoint folder and then
-replaces exactly those year partitions with dynamic partition overwrite.
-Other years are never rewritten.
+A lake table is a Parquet directory partitioned by the month (or year) of
+``asof_dt``.  An upsert reads only the partitions its batch touches, drops
+stored rows whose key the batch holds (NULL key parts match NULL), appends
+the batch, stages the merged partitions under the session's checkpoint
+folder and then replaces exactly those partitions with dynamic partition
+overwrite.  Other partitions are never rewritten.
 
-Staging cuts the lineage between reading a year and replacing it, so a task
-retried after a lost executor re-reads the staged copy, not files being
+Staging cuts the lineage between reading a partition and replacing it, so a
+task retried after a lost executor re-reads the staged copy, not files being
 replaced.  Re-running an upsert with the same batch gives the same table, so
 a run that stopped before the final commit is repaired by running it again.
 There is no transaction log: run one writer per table at a time.
@@ -78,15 +78,36 @@ def storage_schema(spec: TableSpec) -> T.StructType:
     return T.StructType([*spec.schema.fields, T.StructField(spec.partition_col, T.IntegerType())])
 
 
-def read_table(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
-    """Read a lake table with its declared schema (the storage-only year column hidden)."""
+def read_table(spark: SparkSession, spec: TableSpec, path: str, start=None, end=None) -> DataFrame:
+    """Read a lake table with its declared schema (a storage-only partition column hidden).
+
+    With ``start``/``end`` only the partitions covering those dates are read
+    and rows outside them are filtered out.
+    """
     df = spark.read.schema(storage_schema(spec)).parquet(path)
+    if start is not None or end is not None:
+        df = df.where(partition_range(spec, start, end))
+        if start is not None:
+            df = df.where(F.col(spec.partition_from) >= F.lit(start).cast("date"))
+        if end is not None:
+            df = df.where(F.col(spec.partition_from) <= F.lit(end).cast("date"))
     cols = spec.columns if spec.hidden_partition else storage_schema(spec).fieldNames()
     return df.select(*cols)
 
 
+def write_run_log(spark: SparkSession, rows: DataFrame, folder: str, spec: TableSpec) -> DataFrame:
+    """Write a job's output batch once under ``folder`` (a fresh run folder) and read it back.
+
+    The log records what the run produced, and reading it back spares the
+    caller a second evaluation of the plan that made it.
+    """
+    path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
+    rows.select(*spec.columns).write.parquet(path)
+    return spark.read.schema(spec.schema).parquet(path)
+
+
 def read_table_storage(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
-    """Read a lake table including its year partition column."""
+    """Read a lake table including its storage partition column."""
     return spark.read.schema(storage_schema(spec)).parquet(path)
 
 
@@ -96,7 +117,25 @@ def _with_partition(df: DataFrame, spec: TableSpec) -> DataFrame:
     if spec.partition_buckets:
         bucket = F.pmod(F.xxhash64(*spec.keys), F.lit(spec.partition_buckets)).cast("int")
         return df.withColumn(spec.partition_col, bucket)
-    return df.withColumn(spec.partition_col, F.year(spec.partition_from))
+    return df.withColumn(spec.partition_col, partition_value(spec, F.col(spec.partition_from)))
+
+
+def partition_value(spec: TableSpec, d: F.Column) -> F.Column:
+    """The storage partition of a date (or timestamp) column under the table's grain."""
+    if spec.partition_grain == "month":
+        return (F.year(d) * 100 + F.month(d)).cast("int")
+    return F.year(d).cast("int")
+
+
+def partition_range(spec: TableSpec, start=None, end=None) -> F.Column:
+    """Predicate on the partition column covering dates ``start..end``, for pruning."""
+    cond = F.lit(True)
+    part = F.col(spec.partition_col)
+    if start is not None:
+        cond = cond & (part >= partition_value(spec, F.lit(start).cast("date")))
+    if end is not None:
+        cond = cond & (part <= partition_value(spec, F.lit(end).cast("date")))
+    return cond
 
 
 def validate_keys(batch: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -130,7 +169,7 @@ def prepare_batch(batch: DataFrame, spec: TableSpec, keys: Sequence[str] | None
     return _with_partition(out, spec)
 
 
-def _write_years(df: DataFrame, spec: TableSpec, path: str) -> None:
+def _write_partitions(df: DataFrame, spec: TableSpec, path: str) -> None:
     sort_cols = [spec.partition_col] + [k for k in spec.keys if k in df.columns and k != spec.partition_col]
     (df.sortWithinPartitions(*sort_cols)
        .write.mode("overwrite")
@@ -143,54 +182,59 @@ def _write_years(df: DataFrame, spec: TableSpec, path: str) -> None:
 def create_table(spark: SparkSession, batch: DataFrame, spec: TableSpec, path: str,
                  keys: Sequence[str] | None = None, order_by: Sequence[str] | None = None,
                  unique: bool = False) -> None:
-    """First write of a keyed table: validate keys, one row per key, partition by year."""
+    """First write of a keyed table: validate keys, one row per key, partitioned by date."""
     prepared = prepare_batch(batch, spec, keys, order_by, unique)
     if table_exists(spark, path):
         raise FileExistsError(f"{spec.name} already exists at {path}")
-    _write_years(prepared, spec, path)
+    _write_partitions(prepared, spec, path)
 
 
 def adopt_table(spark: SparkSession, rows: DataFrame, spec: TableSpec, path: str) -> None:
     """Store an existing table's rows as they are (duplicates kept) in the lake layout."""
     out = rows.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
-    _write_years(_with_partition(out, spec), spec, path)
+    _write_partitions(_with_partition(out, spec), spec, path)
 
 
 def upsert(spark: SparkSession, batch: DataFrame, spec: TableSpec, path: str,
            keys: Sequence[str] | None = None, order_by: Sequence[str] | None = None,
-           unique: bool = False) -> list[int | None]:
+           unique: bool = False, materialized: bool = False) -> list[int | None]:
     """Replace stored rows whose key is in the batch, insert new keys, keep the rest.
 
     Whole rows are replaced, so a NULL in the batch overwrites a stored value;
     no key is ever deleted and stored duplicates of other keys survive.
-    Creates the table when it does not exist.  Returns the rewritten years.
+    Creates the table when it does not exist.  Returns the rewritten partitions.
+    ``materialized`` states that the batch is already a plain read of
+    written files (not derived from the target), so it is not staged again.
     """
     keys = validate_keys(batch, keys if keys is not None else spec.keys)
     prepared = prepare_batch(batch, spec, keys, order_by, unique)
     if not table_exists(spark, path):
-        _write_years(prepared, spec, path)
+        _write_partitions(prepared, spec, path)
         return [r[0] for r in read_table_storage(spark, spec, path).select(spec.partition_col).distinct().collect()]
     staging = new_scratch_path(spark, f"staging-{spec.name}")
     try:
-        prepared.write.parquet(staging)
-        staged = spark.read.schema(storage_schema(spec)).parquet(staging)
-        # One value per calendar year touched: a handful of rows, whatever the batch size.
-        years = [r[0] for r in staged.select(spec.partition_col).distinct().collect()]
-        if not years:
+        if materialized:
+            staged = prepared
+        else:
+            prepared.write.parquet(staging)
+            staged = spark.read.schema(storage_schema(spec)).parquet(staging)
+        # One value per partition touched (a month or year): a short list, whatever the batch size.
+        parts = [r[0] for r in staged.select(spec.partition_col).distinct().collect()]
+        if not parts:
             return []
         part = F.col(spec.partition_col)
-        known = [y for y in years if y is not None]
-        in_years = part.isin(known) if known else F.lit(False)
-        if None in years:
-            in_years = in_years | part.isNull()
-        stored = spark.read.schema(storage_schema(spec)).parquet(path).where(in_years)
+        known = [y for y in parts if y is not None]
+        touched = part.isin(known) if known else F.lit(False)
+        if None in parts:
+            touched = touched | part.isNull()
+        stored = spark.read.schema(storage_schema(spec)).parquet(path).where(touched)
         merged = merge_rows(stored, staged, keys)
         merged_path = f"{staging}-merged"
         try:
             merged.write.parquet(merged_path)
-            _write_years(spark.read.schema(storage_schema(spec)).parquet(merged_path), spec, path)
+            _write_partitions(spark.read.schema(storage_schema(spec)).parquet(merged_path), spec, path)
         finally:
             remove_own_folder(spark, merged_path)
-        return years
+        return parts
     finally:
         remove_own_folder(spark, staging)

@@ -1,4 +1,4 @@
-"""Schemas, keys and reference constants of the lake tables."""
+"""Schemas, keys and lookup constants of the lake tables."""
 
 from __future__ import annotations
 
@@ -81,8 +81,10 @@ RATE_FIXES_SCHEMA = T.StructType(
 class TableSpec:
     """A keyed lake table: its schema, key and storage partition column.
 
-    ``partition_col`` is the calendar year of ``partition_from`` (``asof_dt``
-    unless stated) so that an upsert rewrites only the years its batch touches.
+    ``partition_col`` is derived from ``partition_from`` (``asof_dt`` unless
+    stated) at ``partition_grain``: the calendar year, or the month as
+    ``yyyymm``.  An upsert rewrites only the partitions its batch touches, so
+    a monthly grain keeps a daily update from rewriting a whole year.
     A table with ``partition_buckets`` is partitioned by a hash of its key
     instead, for tables whose rows carry no fixed date.  ``hidden_partition``
     marks a partition column that is storage-only and dropped on read.
@@ -95,15 +97,17 @@ class TableSpec:
     hidden_partition: bool = True
     partition_from: str = "asof_dt"
     partition_buckets: int | None = None
+    partition_grain: str = "year"
 
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
 
-EXCHANGE_RATE = TableSpec("exchange_rate", EXCHANGE_RATE_SCHEMA, RATE_KEYS)
-FX_CARRY = TableSpec("fx_carry", FX_CARRY_SCHEMA, CARRY_KEYS)
-FX_RETURN = TableSpec("fx_return", FX_RETURN_SCHEMA, RETURN_KEYS, hidden_partition=False)
+EXCHANGE_RATE = TableSpec("exchange_rate", EXCHANGE_RATE_SCHEMA, RATE_KEYS, partition_col="ym",
+                          partition_grain="month")
+FX_CARRY = TableSpec("fx_carry", FX_CARRY_SCHEMA, CARRY_KEYS, partition_col="ym", partition_grain="month")
+FX_RETURN = TableSpec("fx_return", FX_RETURN_SCHEMA, RETURN_KEYS, partition_col="ym", partition_grain="month")
 
 FEED_QUARANTINE_SCHEMA = T.StructType(
     [

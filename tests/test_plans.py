@@ -61,15 +61,13 @@ def test_return_job_reads_only_needed_columns(spark, sf):
     assert "EqualTo(tenor_days,90)" in text and "EqualTo(tenor_days,0)" in text
 
 
-def test_lake_reads_prune_years(spark, sf, lake_dir):
-    from pyspark.sql import functions as F
-
-    from fxlake.plans.common import Lake, ensure_store_tables, lake_rates
+def test_lake_reads_prune_partitions(spark, sf, lake_dir):
+    from fxlake.plans.common import Lake, ensure_store_tables
+    from fxlake.sources.lake import read_table
+    from fxlake.tables import EXCHANGE_RATE
     lake = Lake(lake_dir)
     ensure_store_tables(spark, Inputs(spark, sf), lake)
-    df = lake_rates(spark, lake).where(F.col("asof_dt") >= "2025-01-01")
-    from fxlake.sources.lake import read_table_storage
-    from fxlake.tables import EXCHANGE_RATE
-    pruned = read_table_storage(spark, EXCHANGE_RATE, lake.exchange_rate).where(F.col("year") == 2025)
-    assert "PartitionFilters: [isnotnull(year" in _formatted(pruned)
+    df = read_table(spark, EXCHANGE_RATE, lake.exchange_rate, start="2025-01-01", end="2025-03-31")
+    text = _formatted(df)
+    assert "PartitionFilters: [isnotnull(ym" in text and "(ym#" in text
     assert df.count() > 0

@@ -78,7 +78,7 @@ def _rate(d, ccy, days, rate):
     return (d, ccy, days, "spot" if days == 0 else "3M", rate, rate)
 
 
-def test_rate_upsert_rewrites_only_touched_years(spark, lake_dir):
+def test_rate_upsert_rewrites_only_touched_partitions(spark, lake_dir):
     path = f"{lake_dir}/exchange_rate"
     rows = [_rate(dt.date(2023, 12, 29), "JPY", 0, 140.0), _rate(dt.date(2024, 1, 2), "JPY", 0, 141.0),
             _rate(dt.date(2024, 1, 2), "JPY", 0, 141.5)]  # a stale duplicate key, as stored tables hold
@@ -86,15 +86,17 @@ def test_rate_upsert_rewrites_only_touched_years(spark, lake_dir):
     from fxlake.sources.lake import adopt_table
     adopt_table(spark, spark.createDataFrame(rows, schema), EXCHANGE_RATE, path)
     import glob
-    before = sorted(glob.glob(f"{path}/year=2023/*.parquet"))
+    before = sorted(glob.glob(f"{path}/ym=202312/*.parquet"))
     upsert(spark, spark.createDataFrame([_rate(dt.date(2024, 1, 3), "JPY", 0, 142.0)], schema), EXCHANGE_RATE,
            path, unique=True)
-    assert sorted(glob.glob(f"{path}/year=2023/*.parquet")) == before
+    assert sorted(glob.glob(f"{path}/ym=202312/*.parquet")) == before
     got = sorted((str(r.asof_dt), r.rate) for r in read_table(spark, EXCHANGE_RATE, path).collect())
     # The stored duplicate survives: the batch does not hold its key.
     assert got == [("2023-12-29", 140.0), ("2024-01-02", 141.0), ("2024-01-02", 141.5), ("2024-01-03", 142.0)]
-    assert "year" not in read_table(spark, EXCHANGE_RATE, path).columns
-    assert "year" in read_table_storage(spark, EXCHANGE_RATE, path).columns
+    assert "ym" not in read_table(spark, EXCHANGE_RATE, path).columns
+    assert "ym" in read_table_storage(spark, EXCHANGE_RATE, path).columns
+    only_jan = read_table(spark, EXCHANGE_RATE, path, start="2024-01-01", end="2024-01-31")
+    assert sorted(str(r.asof_dt) for r in only_jan.collect()) == ["2024-01-02", "2024-01-02", "2024-01-03"]
 
 
 def test_null_date_rows_are_kept_and_matched(spark, lake_dir):

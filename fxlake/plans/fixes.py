@@ -73,7 +73,7 @@ _REDUCED = """
 red AS (SELECT * EXCLUDE (rk) FROM (SELECT *, row_number() OVER (PARTITION BY asof_dt, currency, tenor_days
                                     ORDER BY received_at DESC, fix_id DESC) AS rk FROM rate_fixes) WHERE rk = 1)"""
 
-DEDUP_FIXES_SQL = "WITH " + _REDUCED + " SELECT * FROM red"
+DEDUP_FIXES_SQL = "WITH " + _REDUCED + " SELECT * REPLACE (received_at AT TIME ZONE 'UTC' AS received_at) FROM red"
 
 UPSERT_PREVIEW_SQL = "WITH " + _REDUCED + """
 SELECT asof_dt, currency, tenor_days, tenor, rate, UnitPerUSD, 'stored' AS origin FROM rate_store s

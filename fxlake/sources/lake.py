@@ -65,6 +65,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return any(not s.getPath().getName().startswith(".spark-staging") for s in fs.listStatus(p))
 
 
+def partition_values(spark: SparkSession, spec: TableSpec, path: str) -> list[int | None]:
+    """The partition values present in a table, from its folder names (no Spark job)."""
+    fs, p = _fs_path(spark, path)
+    prefix = f"{spec.partition_col}="
+    out: list[int | None] = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix):
+            v = name[len(prefix):]
+            out.append(None if v == "__HIVE_DEFAULT_PARTITION__" else int(v))
+    return out
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process created."""
     fs, p = _fs_path(spark, path)
@@ -210,7 +223,7 @@ def upsert(spark: SparkSession, batch: DataFrame, spec: TableSpec, path: str,
     prepared = prepare_batch(batch, spec, keys, order_by, unique)
     if not table_exists(spark, path):
         _write_partitions(prepared, spec, path)
-        return [r[0] for r in read_table_storage(spark, spec, path).select(spec.partition_col).distinct().collect()]
+        return partition_values(spark, spec, path)
     staging = new_scratch_path(spark, f"staging-{spec.name}")
     try:
         if materialized:

@@ -58,8 +58,8 @@ def return_columns(
     carry_prev: Column | str,
     carry: Column | str,
     n_days: int,
-    trading_days: int,
-    year_fraction: float,
+    trading_days: int | Column,
+    year_fraction: float | Column,
 ) -> dict[str, Column]:
     """Spot, carry and total return of holding the currency for ``n_days``.
 
@@ -71,12 +71,16 @@ def return_columns(
         spot_return  = x0 / x1 - 1
         total_return = x0 / x1 - g
         carry_return = 1 - g
+
+    ``trading_days`` and ``year_fraction`` may be columns, for rows of
+    several tenors at once.
     """
     if n_days < 1:
         raise ValueError("n_days must be at least 1")
     x0, x1, c0, c1 = (nan_to_null(c) for c in (spot_prev, spot, carry_prev, carry))
-    growth = F.exp(c1 * F.lit(year_fraction) * F.lit(float(trading_days - n_days)) / F.lit(float(trading_days))
-                   - c0 * F.lit(year_fraction))
+    t = trading_days.cast("double") if isinstance(trading_days, Column) else F.lit(float(trading_days))
+    f = year_fraction if isinstance(year_fraction, Column) else F.lit(year_fraction)
+    growth = F.exp(c1 * f * (t - F.lit(float(n_days))) / t - c0 * f)
     ratio = F.try_divide(x0, x1)
     return {
         "spot_return": ratio - F.lit(1.0),

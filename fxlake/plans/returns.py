@@ -11,17 +11,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fxlake.functions.measures import annualized_carry, return_columns, unit_per_usd
 from fxlake.operators.calendar import observation_calendar, with_prior, with_step
 from fxlake.operators.panel import currency_filter, date_filter, drop_incomplete
 from fxlake.plans.common import Inputs, Lake, lake_returns, tenor_params
-from fxlake.sources.lake import upsert
+from fxlake.sources.lake import upsert, write_run_log
 from fxlake.sources.store import resolved_carry, spot_panel
 from fxlake.plans import sql_parts as sql
-from fxlake.tables import FX_RETURN, TENOR_DAYS, TRADING_DAYS
+from fxlake.tables import FX_RETURN, TENOR_DAYS, TRADING_DAYS, TableSpec
 
 RETURN_COLUMNS = ["asof_dt", "currency", "spot_return", "carry_return", "total_return", "year"]
 
@@ -83,19 +84,55 @@ def monthly_returns(spark: SparkSession, source_dir: str, lake_dir: str | None =
     return build_return_table(spark, source_dir, n_days=21, lake_dir=lake_dir)
 
 
+def returns_all_tenors(rates: DataFrame, carry: DataFrame, tenors: Sequence[str] = tuple(TENOR_DAYS),
+                       n_days: int = 1) -> DataFrame:
+    """Returns for several forward tenors in one plan, with a ``tenor`` column.
+
+    Each tenor has its own panel (spot joined with that tenor's carry) and
+    its own calendar; the calendars are one small table with a row per tenor
+    and date, and prior values come from a window per tenor and currency.
+    The carry fraction is ``tenor_days / 360`` and ``T`` the tenor's trading days.
+    """
+    for t in tenors:
+        tenor_params(t)
+    label = F.create_map(*[x for t in tenors for x in (F.lit(TENOR_DAYS[t]), F.lit(t))])
+    trading = F.create_map(*[x for t in tenors for x in (F.lit(TENOR_DAYS[t]), F.lit(TRADING_DAYS[t]))])
+    spot = spot_panel(rates)
+    c = resolved_carry(carry, [TENOR_DAYS[t] for t in tenors])
+    panel = c.join(spot, ["asof_dt", "currency"], "inner")
+    dates = panel.select("tenor_days", "asof_dt").distinct()
+    cal = dates.select("tenor_days", "asof_dt", F.row_number().over(
+        Window.partitionBy("tenor_days").orderBy("asof_dt")).cast("long").alias("step"))
+    # One row per tenor and date: bounded by the date span, so it is broadcast.
+    stepped = panel.join(F.broadcast(cal), ["tenor_days", "asof_dt"])
+    joined = with_prior(stepped, ["spot", "carry"], n_days, by=("tenor_days", "currency"))
+    measures = return_columns("spot_prev", "spot", "carry_prev", "carry", n_days,
+                              F.element_at(trading, F.col("tenor_days")),
+                              F.col("tenor_days").cast("double") / F.lit(360.0))
+    out = drop_incomplete(joined.select("tenor_days", "asof_dt", "currency", "spot", "spot_prev", "carry",
+                                        "carry_prev", *[m.alias(k) for k, m in measures.items()]))
+    return out.select(F.element_at(label, F.col("tenor_days")).alias("tenor"), "asof_dt", "currency",
+                      "spot_return", "carry_return", "total_return", F.year("asof_dt").cast("int").alias("year"))
+
+
 def returns_by_tenor(spark: SparkSession, source_dir: str, tenors: Sequence[str] = tuple(TENOR_DAYS),
                      n_days: int = 1, lake_dir: str | None = None) -> DataFrame:
     """Daily returns for each forward tenor from its own carry, panel and calendar.
 
-    Each tenor is written to its own return table; the result stacks them
-    with a ``tenor`` column.
+    All tenors are computed in one plan and written once as a run log; each
+    tenor's rows are then upserted into its own return table.  The result
+    stacks the tables with a ``tenor`` column.
     """
     inp = Inputs(spark, source_dir)
     lake = Lake.open(spark, lake_dir)
+    stacked_spec = TableSpec("fx_return_by_tenor", T.StructType(
+        [T.StructField("tenor", T.StringType()), *FX_RETURN.schema.fields]), ("tenor", *FX_RETURN.keys))
+    rows = write_run_log(spark, returns_all_tenors(inp.rates(), inp.carry(), tenors, n_days),
+                         lake.runs("returns_by_tenor"), stacked_spec)
     out = None
     for tenor in tenors:
-        rows = returns_from_store(inp.rates(), inp.carry(), n_days, tenor)
-        upsert(spark, rows, FX_RETURN, lake.fx_return(tenor, n_days), unique=True)
+        upsert(spark, rows.where(F.col("tenor") == tenor).drop("tenor"), FX_RETURN, lake.fx_return(tenor, n_days),
+               unique=True, materialized=True)
         stored = lake_returns(spark, lake, tenor, n_days).select(F.lit(tenor).alias("tenor"), *RETURN_COLUMNS)
         out = stored if out is None else out.unionByName(stored)
     return out

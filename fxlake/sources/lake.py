@@ -183,8 +183,11 @@ def prepare_batch(batch: DataFrame, spec: TableSpec, keys: Sequence[str] | None
 
 
 def _write_partitions(df: DataFrame, spec: TableSpec, path: str) -> None:
+    # Rebalance on the partition column: adaptive execution then gathers each
+    # small partition into few files and splits a large one over many tasks.
     sort_cols = [spec.partition_col] + [k for k in spec.keys if k in df.columns and k != spec.partition_col]
-    (df.sortWithinPartitions(*sort_cols)
+    (df.hint("rebalance", spec.partition_col)
+       .sortWithinPartitions(*sort_cols)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .option("maxRecordsPerFile", _MAX_RECORDS_PER_FILE)

@@ -18,14 +18,18 @@ def null_safe_on(left: str, right: str, keys: Sequence[str]):
 
 
 def unmatched(existing: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Stored rows whose key is not in the batch (anti join, NULL matches NULL)."""
-    bk = batch.select(*keys).distinct()
+    """Stored rows whose key is not in the batch (anti join, NULL matches NULL).
+
+    The batch side is only probed, so repeats in it need no removal; when it
+    is small, adaptive execution broadcasts it and the stored side is not shuffled.
+    """
+    bk = batch.select(*keys)
     return existing.alias("_e").join(bk.alias("_b"), null_safe_on("_e", "_b", keys), "left_anti")
 
 
 def matched(existing: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Stored rows whose key is in the batch (semi join, NULL matches NULL)."""
-    bk = batch.select(*keys).distinct()
+    bk = batch.select(*keys)
     return existing.alias("_e").join(bk.alias("_b"), null_safe_on("_e", "_b", keys), "left_semi")
 
 

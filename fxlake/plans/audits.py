@@ -49,7 +49,7 @@ def panel_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     gaps = (stepped.select("currency", "step", F.lag("step").over(w).alias("prev_step"))
             .where(F.col("step") - F.col("prev_step") > 1)
             .select("currency", F.explode(F.sequence(F.col("prev_step") + 1, F.col("step") - 1)).alias("step")))
-    missing = gaps.join(cal.select("step", "asof_dt"), "step").select(
+    missing = gaps.join(F.broadcast(cal.select("step", "asof_dt")), "step").select(
         "currency", "asof_dt", F.lit("missing").alias("kind"))
     return empty.unionByName(missing)
 

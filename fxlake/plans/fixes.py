@@ -24,9 +24,10 @@ def preview_merge(stored: DataFrame, fixes: DataFrame) -> DataFrame:
     batch = fixes_reduced(fixes).select(*RATE_COLUMNS)
     keys = list(RATE_KEYS)
     kept = unmatched(stored, batch, keys).select(*RATE_COLUMNS, F.lit("stored").alias("origin"))
-    stored_keys = stored.select(*keys).distinct()
-    replaced = matched(batch, stored_keys, keys).select(*RATE_COLUMNS, F.lit("replaced").alias("origin"))
-    inserted = unmatched(batch, stored_keys, keys).select(*RATE_COLUMNS, F.lit("inserted").alias("origin"))
+    # Stored keys the batch hits: the large stored side is only streamed past the small batch.
+    hit = matched(stored.select(*keys), batch, keys)
+    replaced = matched(batch, hit, keys).select(*RATE_COLUMNS, F.lit("replaced").alias("origin"))
+    inserted = unmatched(batch, hit, keys).select(*RATE_COLUMNS, F.lit("inserted").alias("origin"))
     return kept.unionByName(replaced).unionByName(inserted)
 
 

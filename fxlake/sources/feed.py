@@ -40,11 +40,15 @@ def rejection_reason(include_quote: bool = True) -> Column:
 
 
 def quarantine(feed: DataFrame) -> DataFrame:
-    """Records that fail validation, once per ``quote_id``, with the first reason."""
-    return (drop_redeliveries(feed)
-            .withColumn("reason", rejection_reason(include_quote=True))
-            .where(F.col("reason").isNotNull())
-            .select("quote_id", "asof_dt", "currency", "tenor", "quote", "received_at", "reason"))
+    """Records that fail validation, once per ``quote_id``, with the first reason.
+
+    Copies of a record are identical and get the same verdict, so records are
+    filtered first and only the rejected ones are shuffled to remove copies.
+    """
+    rejected = (feed.withColumn("reason", rejection_reason(include_quote=True))
+                .where(F.col("reason").isNotNull())
+                .select("quote_id", "asof_dt", "currency", "tenor", "quote", "received_at", "reason"))
+    return drop_redeliveries(rejected)
 
 
 def stageable(feed: DataFrame) -> DataFrame:

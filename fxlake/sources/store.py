@@ -79,13 +79,3 @@ def fixes_reduced(fixes: DataFrame) -> DataFrame:
     """The correction batch with one row per rate key: latest ``received_at``, then highest ``fix_id``."""
     return keep_last(fixes, list(RATE_KEYS), ["received_at", "fix_id"])
 
-
-__all__ = [
-    "fixes_reduced",
-    "read_carry_table",
-    "read_fixes",
-    "read_rates",
-    "resolved_carry",
-    "resolved_rate",
-    "spot_panel",
-]

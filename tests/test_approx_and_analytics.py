@@ -15,9 +15,12 @@ from fxlake.plans import analytics, carry, feed, readers, returns
 from fxlake.plans.analytics import daily_returns
 
 
-@pytest.fixture(scope="module")
-def sf(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf(request, data_dir):
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{request.param} tables not present")
+    return path
 
 
 @pytest.fixture(scope="module")

@@ -62,24 +62,29 @@ def test_stream_staging_survives_restart(spark, con, feed_parts, lake_dir, tmp_p
     landing.mkdir()
     for p in paths[:2]:
         os.link(p, landing / p.name)
-    feed_streams.stream_stage_quote_feed(spark, str(landing), lake_dir=lake_dir, glob="part-*.parquet")
+    feed_streams.stream_stage_quote_feed(spark, str(landing), lake_dir=lake_dir, glob="part-*.parquet",
+                                         max_files_per_trigger=1)
     for p in paths[2:]:
         os.link(p, landing / p.name)
-    out = feed_streams.stream_stage_quote_feed(spark, str(landing), lake_dir=lake_dir, glob="part-*.parquet")
+    out = feed_streams.stream_stage_quote_feed(spark, str(landing), lake_dir=lake_dir, glob="part-*.parquet",
+                                         max_files_per_trigger=1)
     assert diff(_rows(out), con.execute(feed.STAGED_FEED_SQL).fetchall(), out.columns) is None
-    q = feed_streams.stream_feed_quarantine(spark, str(landing), lake_dir=lake_dir, glob="part-*.parquet")
+    q = feed_streams.stream_feed_quarantine(spark, str(landing), lake_dir=lake_dir, glob="part-*.parquet",
+                                            max_files_per_trigger=1)
     assert diff(_rows(q), con.execute(feed.FEED_QUARANTINE_SQL).fetchall(), q.columns) is None
 
 
 def test_stream_aggregates_equal_batch(spark, con, feed_parts, lake_dir):
     folder, _ = feed_parts
-    counts = feed_streams.stream_quote_counts_by_hour(spark, str(folder), lake_dir=lake_dir, glob="part-*.parquet")
+    counts = feed_streams.stream_quote_counts_by_hour(spark, str(folder), lake_dir=lake_dir, glob="part-*.parquet",
+                                                      max_files_per_trigger=2)
     exp = con.execute("""
         WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY quote_id) rn FROM quote_feed) WHERE rn = 1)
         SELECT date_trunc('hour', received_at AT TIME ZONE 'UTC') AS window_start, currency, count(*) AS n_records,
                sum(CASE WHEN tenor = 'SPOT' THEN 1 ELSE 0 END) AS n_spot FROM d GROUP BY ALL""").fetchall()
     assert diff(_rows(counts), exp, counts.columns) is None
-    latest = feed_streams.stream_latest_spot(spark, str(folder), lake_dir=lake_dir, glob="part-*.parquet")
+    latest = feed_streams.stream_latest_spot(spark, str(folder), lake_dir=lake_dir, glob="part-*.parquet",
+                                             max_files_per_trigger=2)
     exp = con.execute("""
         SELECT currency, arg_max(asof_dt, (asof_dt, received_at, quote_id)),
                arg_max(quote, (asof_dt, received_at, quote_id)), arg_max(received_at, (asof_dt, received_at, quote_id))

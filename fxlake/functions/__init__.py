@@ -6,6 +6,8 @@ from fxlake.functions.dates import (
     next_imm_date,
     parse_sheet_date,
     third_wednesday,
+    utc_date,
+    utc_hour_start,
 )
 from fxlake.functions.measures import (
     annualized_carry,
@@ -26,4 +28,6 @@ __all__ = [
     "return_columns",
     "third_wednesday",
     "unit_per_usd",
+    "utc_date",
+    "utc_hour_start",
 ]

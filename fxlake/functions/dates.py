@@ -59,6 +59,22 @@ def next_imm_date(d: Column | str) -> Column:
     return imm_date(d, 0)
 
 
+_MICROS_PER_DAY = 86_400_000_000
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    days = F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
+def utc_hour_start(ts: Column | str) -> Column:
+    """The timestamp truncated to its UTC hour, whatever the session time zone."""
+    micros = F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_HOUR)) * F.lit(_MICROS_PER_HOUR)
+    return F.timestamp_micros(micros.cast("long"))
+
+
 def imm_code(imm: Column | str) -> Column:
     """IMM quarter label ``YYYY-MM`` of an IMM date."""
     return F.date_format(_col(imm), "yyyy-MM")

@@ -64,8 +64,16 @@ def date_status() -> F.Column:
 
 
 def quarantined_rows(sheet: Sheet) -> DataFrame:
-    """Rows whose Date text is present but parses in no accepted format."""
-    return sheet.rows.where(date_status() == "invalid").drop(POS_COL)
+    """Rows whose Date text is present but parses in no accepted format.
+
+    One row per sheet row: its file, row position, Date text and cells (as a
+    map from currency header to value).
+    """
+    cells = F.map_from_arrays(F.array(*[F.lit(c) for c in sheet.currencies]),
+                              F.array(*[F.col(f"`{c}`") for c in sheet.currencies]))
+    return sheet.rows.where(date_status() == "invalid").select(
+        F.col(f"{POS_COL}.f").alias("source"), F.col(f"{POS_COL}.i").alias("row_index"),
+        F.col(DATE_COL).alias("date_text"), cells.alias("cells"))
 
 
 def resolve_dates(sheet: Sheet) -> DataFrame:

@@ -134,6 +134,18 @@ FEED_LATEST_SCHEMA = T.StructType(
         T.StructField("received_at", T.TimestampType()),
     ]
 )
+SHEET_QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("row_index", T.LongType()),
+        T.StructField("date_text", T.StringType()),
+        T.StructField("cells", T.MapType(T.StringType(), T.DoubleType())),
+    ]
+)
+# Sheet rows whose Date text parses in no accepted format, keyed by file and row.
+SHEET_QUARANTINE = TableSpec("sheet_quarantine", SHEET_QUARANTINE_SCHEMA, ("source", "row_index"),
+                             partition_col="bucket", partition_buckets=4)
+
 LATEST_SPOT_SCHEMA = T.StructType(
     [
         T.StructField("currency", T.StringType()),

@@ -121,3 +121,16 @@ def test_return_formula_golden(spark, tenor, n, expected):
 def test_return_formula_rejects_zero_horizon():
     with pytest.raises(ValueError):
         return_columns("a", "b", "c", "d", 0, 65, 0.25)
+
+
+def test_utc_day_and_hour_ignore_session_time_zone(spark):
+    from fxlake.functions import utc_date, utc_hour_start
+    prev = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        df = spark.sql("SELECT TIMESTAMP '2024-05-16 23:40:00 UTC' AS ts")
+        r = df.select(utc_date("ts").alias("d"), F.unix_micros(utc_hour_start("ts")).alias("h")).first()
+        assert r.d == D(2024, 5, 16)
+        assert r.h == int(dt.datetime(2024, 5, 16, 23, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", prev)

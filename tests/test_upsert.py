@@ -75,6 +75,7 @@ def test_identical_repeats_collapse_without_order(spark, lake_dir):
 
 
 def _rate(d, ccy, days, rate):
+    # Rate rows made up for the test.
     return (d, ccy, days, "spot" if days == 0 else "3M", rate, rate)
 
 

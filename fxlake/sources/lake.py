@@ -1,6 +1,6 @@
 """Keyed Parquet tables partitioned by date, and the upsert that maintains them.
 
-A lake table is a Parquet directory partitioned by the month (or year) of
+A lake table is a Parquet directory partitioned as ``year=YYYY/month=M`` of
 ``asof_dt``.  An upsert reads only the partitions its batch touches, drops
 stored rows whose key the batch holds (NULL key parts match NULL), appends
 the batch, stages the merged partitions under the session's checkpoint
@@ -65,19 +65,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return any(not s.getPath().getName().startswith(".spark-staging") for s in fs.listStatus(p))
 
 
-def partition_values(spark: SparkSession, spec: TableSpec, path: str) -> list[int | None]:
-    """The partition values present in a table, from its folder names (no Spark job)."""
-    fs, p = _fs_path(spark, path)
-    prefix = f"{spec.partition_col}="
-    out: list[int | None] = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(prefix):
-            v = name[len(prefix):]
-            out.append(None if v == "__HIVE_DEFAULT_PARTITION__" else int(v))
-    return out
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process created."""
     fs, p = _fs_path(spark, path)
@@ -86,9 +73,8 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def storage_schema(spec: TableSpec) -> T.StructType:
-    if spec.partition_col in spec.columns:
-        return spec.schema
-    return T.StructType([*spec.schema.fields, T.StructField(spec.partition_col, T.IntegerType())])
+    extra = [T.StructField(c, T.IntegerType()) for c in spec.partition_cols if c not in spec.columns]
+    return T.StructType([*spec.schema.fields, *extra])
 
 
 def read_table(spark: SparkSession, spec: TableSpec, path: str, start=None, end=None) -> DataFrame:
@@ -104,8 +90,7 @@ def read_table(spark: SparkSession, spec: TableSpec, path: str, start=None, end=
             df = df.where(F.col(spec.partition_from) >= F.lit(start).cast("date"))
         if end is not None:
             df = df.where(F.col(spec.partition_from) <= F.lit(end).cast("date"))
-    cols = spec.columns if spec.hidden_partition else storage_schema(spec).fieldNames()
-    return df.select(*cols)
+    return df.select(*spec.columns)
 
 
 def write_run_log(spark: SparkSession, rows: DataFrame, folder: str, spec: TableSpec) -> DataFrame:
@@ -124,30 +109,46 @@ def read_table_storage(spark: SparkSession, spec: TableSpec, path: str) -> DataF
     return spark.read.schema(storage_schema(spec)).parquet(path)
 
 
+def _derived(spec: TableSpec, name: str) -> F.Column:
+    if name == "bucket":
+        return F.pmod(F.xxhash64(*spec.keys), F.lit(spec.partition_buckets or 1)).cast("int")
+    if name == "year":
+        return F.year(spec.partition_from).cast("int")
+    if name == "month":
+        return F.month(spec.partition_from).cast("int")
+    raise ValueError(f"unknown partition column {name!r}")
+
+
 def _with_partition(df: DataFrame, spec: TableSpec) -> DataFrame:
-    if spec.partition_col in df.columns:
-        return df
-    if spec.partition_buckets:
-        bucket = F.pmod(F.xxhash64(*spec.keys), F.lit(spec.partition_buckets)).cast("int")
-        return df.withColumn(spec.partition_col, bucket)
-    return df.withColumn(spec.partition_col, partition_value(spec, F.col(spec.partition_from)))
+    missing = {c: _derived(spec, c) for c in spec.partition_cols if c not in df.columns}
+    return df.withColumns(missing) if missing else df
 
 
-def partition_value(spec: TableSpec, d: F.Column) -> F.Column:
-    """The storage partition of a date (or timestamp) column under the table's grain."""
-    if spec.partition_grain == "month":
-        return (F.year(d) * 100 + F.month(d)).cast("int")
-    return F.year(d).cast("int")
+def partition_key(spec: TableSpec) -> F.Column:
+    """One integer per storage partition, over the partition columns (``year*100+month``)."""
+    cols = spec.partition_cols
+    if cols == ("year", "month"):
+        return F.col("year") * 100 + F.col("month")
+    if len(cols) == 1:
+        return F.col(cols[0])
+    raise ValueError(f"no partition key for {cols}")
 
 
 def partition_range(spec: TableSpec, start=None, end=None) -> F.Column:
-    """Predicate on the partition column covering dates ``start..end``, for pruning."""
+    """Predicate on the partition columns covering dates ``start..end``, for pruning."""
     cond = F.lit(True)
-    part = F.col(spec.partition_col)
+    if spec.partition_cols not in (("year", "month"), ("year",)):
+        return cond
+    key = partition_key(spec)
+
+    def of(d):
+        d = F.lit(d).cast("date")
+        return F.year(d) * 100 + F.month(d) if "month" in spec.partition_cols else F.year(d)
+
     if start is not None:
-        cond = cond & (part >= partition_value(spec, F.lit(start).cast("date")))
+        cond = cond & (key >= of(start))
     if end is not None:
-        cond = cond & (part <= partition_value(spec, F.lit(end).cast("date")))
+        cond = cond & (key <= of(end))
     return cond
 
 
@@ -183,15 +184,16 @@ def prepare_batch(batch: DataFrame, spec: TableSpec, keys: Sequence[str] | None
 
 
 def _write_partitions(df: DataFrame, spec: TableSpec, path: str) -> None:
-    # Rebalance on the partition column: adaptive execution then gathers each
+    # Rebalance on the partition columns: adaptive execution then gathers each
     # small partition into few files and splits a large one over many tasks.
-    sort_cols = [spec.partition_col] + [k for k in spec.keys if k in df.columns and k != spec.partition_col]
-    (df.hint("rebalance", spec.partition_col)
+    parts = list(spec.partition_cols)
+    sort_cols = parts + [k for k in spec.keys if k in df.columns and k not in parts]
+    (df.hint("rebalance", *parts)
        .sortWithinPartitions(*sort_cols)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .option("maxRecordsPerFile", _MAX_RECORDS_PER_FILE)
-       .partitionBy(spec.partition_col)
+       .partitionBy(*parts)
        .parquet(path))
 
 
@@ -213,12 +215,12 @@ def adopt_table(spark: SparkSession, rows: DataFrame, spec: TableSpec, path: str
 
 def upsert(spark: SparkSession, batch: DataFrame, spec: TableSpec, path: str,
            keys: Sequence[str] | None = None, order_by: Sequence[str] | None = None,
-           unique: bool = False, materialized: bool = False) -> list[int | None]:
+           unique: bool = False, materialized: bool = False) -> None:
     """Replace stored rows whose key is in the batch, insert new keys, keep the rest.
 
     Whole rows are replaced, so a NULL in the batch overwrites a stored value;
     no key is ever deleted and stored duplicates of other keys survive.
-    Creates the table when it does not exist.  Returns the rewritten partitions.
+    Creates the table when it does not exist.
     ``materialized`` states that the batch is already a plain read of
     written files (not derived from the target), so it is not staged again.
     """
@@ -226,7 +228,7 @@ def upsert(spark: SparkSession, batch: DataFrame, spec: TableSpec, path: str,
     prepared = prepare_batch(batch, spec, keys, order_by, unique)
     if not table_exists(spark, path):
         _write_partitions(prepared, spec, path)
-        return partition_values(spark, spec, path)
+        return
     staging = new_scratch_path(spark, f"staging-{spec.name}")
     try:
         if materialized:
@@ -235,14 +237,14 @@ def upsert(spark: SparkSession, batch: DataFrame, spec: TableSpec, path: str,
             prepared.write.parquet(staging)
             staged = spark.read.schema(storage_schema(spec)).parquet(staging)
         # One value per partition touched (a month or year): a short list, whatever the batch size.
-        parts = [r[0] for r in staged.select(spec.partition_col).distinct().collect()]
+        key = partition_key(spec)
+        parts = [r[0] for r in staged.select(key.alias("k")).distinct().collect()]
         if not parts:
-            return []
-        part = F.col(spec.partition_col)
+            return
         known = [y for y in parts if y is not None]
-        touched = part.isin(known) if known else F.lit(False)
+        touched = key.isin(known) if known else F.lit(False)
         if None in parts:
-            touched = touched | part.isNull()
+            touched = touched | key.isNull()
         stored = spark.read.schema(storage_schema(spec)).parquet(path).where(touched)
         merged = merge_rows(stored, staged, keys)
         merged_path = f"{staging}-merged"
@@ -251,6 +253,5 @@ def upsert(spark: SparkSession, batch: DataFrame, spec: TableSpec, path: str,
             _write_partitions(spark.read.schema(storage_schema(spec)).parquet(merged_path), spec, path)
         finally:
             remove_own_folder(spark, merged_path)
-        return parts
     finally:
         remove_own_folder(spark, staging)

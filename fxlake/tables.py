@@ -79,35 +79,32 @@ RATE_FIXES_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A keyed lake table: its schema, key and storage partition column.
-
-    ``partition_col`` is derived from ``partition_from`` (``asof_dt`` unless
-    stated) at ``partition_grain``: the calendar year, or the month as
-    ``yyyymm``.  An upsert rewrites only the partitions its batch touches, so
-    a monthly grain keeps a daily update from rewriting a whole year.
-    A table with ``partition_buckets`` is partitioned by a hash of its key
-    instead, for tables whose rows carry no fixed date.  ``hidden_partition``
-    marks a partition column that is storage-only and dropped on read.
+    """A keyed lake table: its schema, key and storage partition columns.
+
+    ``partition_cols`` are derived from ``partition_from`` (``asof_dt``
+    unless stated): ``year`` and ``month`` of that date, so tables are laid
+    out as ``year=YYYY/month=M`` and an upsert rewrites only the months its
+    batch touches.  ``bucket`` is a hash of the key into
+    ``partition_buckets`` groups, for tables whose rows carry no fixed date.
+    Partition columns that are not in the schema are storage-only and hidden
+    on read.
     """
 
     name: str
     schema: T.StructType
     keys: tuple[str, ...]
-    partition_col: str = "year"
-    hidden_partition: bool = True
+    partition_cols: tuple[str, ...] = ("year", "month")
     partition_from: str = "asof_dt"
     partition_buckets: int | None = None
-    partition_grain: str = "year"
 
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
 
-EXCHANGE_RATE = TableSpec("exchange_rate", EXCHANGE_RATE_SCHEMA, RATE_KEYS, partition_col="ym",
-                          partition_grain="month")
-FX_CARRY = TableSpec("fx_carry", FX_CARRY_SCHEMA, CARRY_KEYS, partition_col="ym", partition_grain="month")
-FX_RETURN = TableSpec("fx_return", FX_RETURN_SCHEMA, RETURN_KEYS, partition_col="ym", partition_grain="month")
+EXCHANGE_RATE = TableSpec("exchange_rate", EXCHANGE_RATE_SCHEMA, RATE_KEYS)
+FX_CARRY = TableSpec("fx_carry", FX_CARRY_SCHEMA, CARRY_KEYS)
+FX_RETURN = TableSpec("fx_return", FX_RETURN_SCHEMA, RETURN_KEYS)
 
 FEED_QUARANTINE_SCHEMA = T.StructType(
     [
@@ -144,7 +141,7 @@ SHEET_QUARANTINE_SCHEMA = T.StructType(
 )
 # Sheet rows whose Date text parses in no accepted format, keyed by file and row.
 SHEET_QUARANTINE = TableSpec("sheet_quarantine", SHEET_QUARANTINE_SCHEMA, ("source", "row_index"),
-                             partition_col="bucket", partition_buckets=4)
+                             partition_cols=("bucket",), partition_buckets=4)
 
 LATEST_SPOT_SCHEMA = T.StructType(
     [
@@ -155,7 +152,7 @@ LATEST_SPOT_SCHEMA = T.StructType(
     ]
 )
 # Each currency's most recent spot quote.
-LATEST_SPOT = TableSpec("latest_spot", LATEST_SPOT_SCHEMA, ("currency",), partition_col="bucket",
+LATEST_SPOT = TableSpec("latest_spot", LATEST_SPOT_SCHEMA, ("currency",), partition_cols=("bucket",),
                         partition_buckets=16)
 
 QUOTE_COUNTS_SCHEMA = T.StructType(

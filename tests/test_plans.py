@@ -69,5 +69,5 @@ def test_lake_reads_prune_partitions(spark, sf, lake_dir):
     ensure_store_tables(spark, Inputs(spark, sf), lake)
     df = read_table(spark, EXCHANGE_RATE, lake.exchange_rate, start="2025-01-01", end="2025-03-31")
     text = _formatted(df)
-    assert "PartitionFilters: [isnotnull(ym" in text and "(ym#" in text
+    assert "PartitionFilters: [isnotnull(year" in text and "isnotnull(month" in text
     assert df.count() > 0

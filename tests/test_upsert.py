@@ -13,7 +13,7 @@ from fxlake.tables import EXCHANGE_RATE, TableSpec
 
 KV = TableSpec("kv", T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.DoubleType()),
                                    T.StructField("seq", T.IntegerType())]),
-               ("k",), partition_col="bucket", partition_buckets=4)
+               ("k",), partition_cols=("bucket",), partition_buckets=4)
 
 
 def _df(spark, rows):
@@ -87,15 +87,15 @@ def test_rate_upsert_rewrites_only_touched_partitions(spark, lake_dir):
     from fxlake.sources.lake import adopt_table
     adopt_table(spark, spark.createDataFrame(rows, schema), EXCHANGE_RATE, path)
     import glob
-    before = sorted(glob.glob(f"{path}/ym=202312/*.parquet"))
+    before = sorted(glob.glob(f"{path}/year=2023/month=12/*.parquet"))
     upsert(spark, spark.createDataFrame([_rate(dt.date(2024, 1, 3), "JPY", 0, 142.0)], schema), EXCHANGE_RATE,
            path, unique=True)
-    assert sorted(glob.glob(f"{path}/ym=202312/*.parquet")) == before
+    assert sorted(glob.glob(f"{path}/year=2023/month=12/*.parquet")) == before
     got = sorted((str(r.asof_dt), r.rate) for r in read_table(spark, EXCHANGE_RATE, path).collect())
     # The stored duplicate survives: the batch does not hold its key.
     assert got == [("2023-12-29", 140.0), ("2024-01-02", 141.0), ("2024-01-02", 141.5), ("2024-01-03", 142.0)]
-    assert "ym" not in read_table(spark, EXCHANGE_RATE, path).columns
-    assert "ym" in read_table_storage(spark, EXCHANGE_RATE, path).columns
+    assert not {"year", "month"} & set(read_table(spark, EXCHANGE_RATE, path).columns)
+    assert {"year", "month"} <= set(read_table_storage(spark, EXCHANGE_RATE, path).columns)
     only_jan = read_table(spark, EXCHANGE_RATE, path, start="2024-01-01", end="2024-01-31")
     assert sorted(str(r.asof_dt) for r in only_jan.collect()) == ["2024-01-02", "2024-01-02", "2024-01-03"]
 

@@ -164,3 +164,26 @@ def test_forward_reader_accepts_int_list_or_none(spark, sf):
     assert {r[0] for r in two.select("tenor_days").distinct().collect()} == {30, 90}
     assert {r[0] for r in every.select("tenor_days").distinct().collect()} == {30, 90, 180, 360}
     assert readers.read_spot(spark, sf, ccys=[]).count() == 0
+
+
+def test_daily_update_equals_rebuild_on_touched_dates(spark, sf, lake_dir):
+    from fxlake.operators.merge import merge_rows
+    from fxlake.plans.carry import carry_rows
+    from fxlake.tables import RATE_KEYS
+    inp = Inputs(spark, sf)
+    since = inp.feed().agg(F.max("received_at")).first()[0] - __import__("datetime").timedelta(days=20)
+    out = {(r.asof_dt, r.currency): r for r in feed.daily_feed_update(spark, sf, lake_dir=lake_dir,
+                                                                         since=since).collect()}
+    assert out
+    batch = feed.staged_feed(inp.feed().where(F.col("received_at") > F.lit(since)))
+    rates = merge_rows(inp.rates(), batch, list(RATE_KEYS))
+    touched = batch.select("asof_dt").distinct()
+    new_carry = carry_rows(rates.join(touched, "asof_dt", "left_semi"), None)
+    carry_tbl = merge_rows(inp.carry(), new_carry, list(RATE_KEYS))
+    c = resolved_carry(carry_tbl, 90).drop("tenor_days")
+    full = {(r.asof_dt, r.currency): r for r in returns_on_panel(spot_panel(rates), c).collect()}
+    for k, r in out.items():
+        assert k in full, k
+        assert r.total_return == pytest.approx(full[k].total_return, rel=1e-12, abs=1e-15)
+    touched_dates = {r[0] for r in touched.collect()}
+    assert {k for k in full if k[0] in touched_dates} <= set(out)

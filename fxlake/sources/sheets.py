@@ -33,7 +33,8 @@ def read_sheet(spark: SparkSession, path: str, fmt: str = "parquet") -> Sheet:
 
     Parquet rows are ordered by ``(file, row index)``.  CSV is read with its
     header and no inferred types; the currency columns are cast to DOUBLE, so
-    an all-blank column is still numeric.
+    an all-blank column is still numeric and a text cell such as ``#N/A``
+    reads as blank.
     """
     if fmt == "parquet":
         df = spark.read.parquet(path)
@@ -48,7 +49,7 @@ def read_sheet(spark: SparkSession, path: str, fmt: str = "parquet") -> Sheet:
     ccys = [c for c in df.columns if c != DATE_COL]
     rows = df.select(
         F.col(DATE_COL).cast("string").alias(DATE_COL),
-        *[F.col(f"`{c}`").cast("double").alias(c) for c in ccys],
+        *[F.col(f"`{c}`").try_cast("double").alias(c) for c in ccys],
         pos.alias(POS_COL),
     )
     return Sheet(rows, ccys)

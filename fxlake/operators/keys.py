@@ -65,6 +65,7 @@ def conflicting_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def collapse_identical(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Collapse exact repeats; raise ``ValueError`` if a key holds differing rows."""
     out = df.distinct()
+    # At most one offending key is fetched, to name it in the error.
     bad = conflicting_keys(out, keys).limit(1).collect()
     if bad:
         raise ValueError(f"batch holds conflicting rows for key {bad[0].asDict()}; pass order_by to pick one")

@@ -107,6 +107,7 @@ def pivot_by_currency(
         bad_dates = cells.where(conflict).select("asof_dt").distinct()
         cells = cells.join(bad_dates, "asof_dt", "left_anti").select("asof_dt", "currency", F.col("lo").alias(value))
     if ccys is None:
+        # One value per currency: the column list, bounded by the currency universe.
         ccys = [r[0] for r in cells.select("currency").distinct().collect()]
     ccys = sorted(set(ccys))
     return cells.groupBy("asof_dt").pivot("currency", ccys).agg(F.first(value)).orderBy("asof_dt")

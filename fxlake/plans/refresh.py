@@ -79,6 +79,7 @@ def refresh_date_range(spark: SparkSession, source_dir: str, start=None, end=Non
     fixes = inp.fixes()
     apply_fixes(spark, fixes, lake)
     if start is None or end is None:
+        # Two numbers: the first and last corrected date.
         lo, hi = fixes_reduced(fixes).agg(F.min("asof_dt"), F.max("asof_dt")).first()
         start = lo if start is None else start
         end = hi if end is None else end

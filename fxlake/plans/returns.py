@@ -177,6 +177,7 @@ def returns_wide_panel(spark: SparkSession, source_dir: str, ccys: Sequence[str]
         rows = rows.where(currency_filter(ccys))
         values = sorted(set(ccys))
     else:
+        # One value per currency: the pivot's column list, bounded by the currency universe.
         values = sorted(r[0] for r in rows.select("currency").distinct().collect())
     return rows.groupBy("asof_dt").pivot("currency", values).agg(F.first("total_return")).orderBy("asof_dt")
 

@@ -71,3 +71,26 @@ def test_lake_reads_prune_partitions(spark, sf, lake_dir):
     text = _formatted(df)
     assert "PartitionFilters: [isnotnull(year" in text and "isnotnull(month" in text
     assert df.count() > 0
+
+
+def test_return_job_shuffles_at_scale(spark, sf):
+    """With broadcast joins off (as for large inputs) the return job's main path shuffles three
+    times: resolving spot and carry keys, and once by currency for the prior-value window (the
+    spot/carry join reuses the resolution's partitioning).  The calendar branch adds four small
+    shuffles over key-only scans: two resolutions, the distinct dates and their numbering."""
+    prev = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        df = returns.returns_from_store(Inputs(spark, sf).rates(), Inputs(spark, sf).carry())
+        plan = _plan(df)
+    finally:
+        for k, v in prev.items():
+            spark.conf.set(k, v)
+    shuffles = [line.strip() for line in plan.split("\n") if "Exchange hashpartitioning" in line
+                or "Exchange SinglePartition" in line]
+    assert len([s for s in shuffles if "hashpartitioning(currency" in s]) == 1
+    assert len([s for s in shuffles if "SinglePartition" in s]) == 1
+    assert len(shuffles) == 7, shuffles
+    assert len([s for s in shuffles if "hashpartitioning(asof_dt" in s and "currency" in s]) == 4
+    assert "SortMergeJoin" in plan and "BroadcastNestedLoopJoin" not in plan

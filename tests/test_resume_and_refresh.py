@@ -83,6 +83,10 @@ def test_stream_aggregates_equal_batch(spark, con, feed_parts, lake_dir):
         SELECT date_trunc('hour', received_at AT TIME ZONE 'UTC') AS window_start, currency, count(*) AS n_records,
                sum(CASE WHEN tenor = 'SPOT' THEN 1 ELSE 0 END) AS n_spot FROM d GROUP BY ALL""").fetchall()
     assert diff(_rows(counts), exp, counts.columns) is None
+    bounded = feed_streams.stream_quote_counts_by_hour(spark, str(folder), lake_dir=f"{lake_dir}-bounded",
+                                                       glob="part-*.parquet", max_files_per_trigger=2,
+                                                       redelivery_horizon="30 days")
+    assert diff(_rows(bounded), exp, bounded.columns) is None
     latest = feed_streams.stream_latest_spot(spark, str(folder), lake_dir=lake_dir, glob="part-*.parquet",
                                              max_files_per_trigger=2)
     exp = con.execute("""

@@ -94,3 +94,13 @@ def test_return_job_shuffles_at_scale(spark, sf):
     assert len(shuffles) == 7, shuffles
     assert len([s for s in shuffles if "hashpartitioning(asof_dt" in s and "currency" in s]) == 4
     assert "SortMergeJoin" in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_backfill_month_filter_is_pushed(spark, sf):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+    feed = Inputs(spark, sf).feed()
+    m, nxt = dt.date(2024, 6, 1), dt.date(2024, 7, 1)
+    text = _formatted(feed.where((F.col("asof_dt") >= F.lit(m)) & (F.col("asof_dt") < F.lit(nxt))))
+    assert "GreaterThanOrEqual(asof_dt,2024-06-01)" in text and "LessThan(asof_dt,2024-07-01)" in text

@@ -191,3 +191,22 @@ def test_daily_update_equals_rebuild_on_touched_dates(spark, sf, lake_dir):
         assert r.total_return == pytest.approx(full[k].total_return, rel=1e-12, abs=1e-15)
     touched_dates = {r[0] for r in touched.collect()}
     assert {k for k in full if k[0] in touched_dates} <= set(out)
+
+
+def test_stale_runs_found_on_a_small_store(spark, tmp_path):
+    import datetime as dt
+
+    from fxlake.plans import audits
+    from fxlake.tables import EXCHANGE_RATE_SCHEMA
+    # A made-up stored spot series: JPY repeats 150.0 on six observations, with a duplicate
+    # identical row, a date holding two different rates (dropped), and a NaN (skipped).
+    days = [dt.date(2024, 1, d) for d in (2, 3, 4, 5, 8, 9, 10, 11, 12)]
+    rates = [149.0, 150.0, 150.0, 150.0, float("nan"), 150.0, 150.0, 150.0, 151.0]
+    rows = [(d, "JPY", 0, "spot", r, r) for d, r in zip(days, rates)]
+    rows += [(days[2], "JPY", 0, "spot", 150.0, 150.0), (days[8], "JPY", 0, "spot", 152.0, 152.0)]
+    rows += [(d, "EUR", 0, "spot", 1.1, 0.9) for d in days[:4]]
+    spark.createDataFrame(rows, EXCHANGE_RATE_SCHEMA).write.parquet(str(tmp_path / "rate_store.parquet"))
+    got = [tuple(r) for r in audits.stale_quote_runs(spark, str(tmp_path)).collect()]
+    assert got == [("JPY", dt.date(2024, 1, 3), dt.date(2024, 1, 11), 6, 150.0)]
+    assert audits.stale_quote_runs(spark, str(tmp_path), min_len=4) \
+        .where("currency = 'EUR'").count() == 1

@@ -15,7 +15,7 @@ from fxlake.plans import analytics, carry, feed, readers, returns
 from fxlake.plans.analytics import daily_returns
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def sf(request, data_dir):
     path = os.path.join(data_dir, request.param)
     if not os.path.isdir(path):

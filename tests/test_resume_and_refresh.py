@@ -210,3 +210,25 @@ def test_stale_runs_found_on_a_small_store(spark, tmp_path):
     assert got == [("JPY", dt.date(2024, 1, 3), dt.date(2024, 1, 11), 6, 150.0)]
     assert audits.stale_quote_runs(spark, str(tmp_path), min_len=4) \
         .where("currency = 'EUR'").count() == 1
+
+
+def test_ranged_refresh_leaves_other_rows_alone(spark, sf, lake_dir):
+    import datetime as dt
+    inp = Inputs(spark, sf)
+    lake = Lake(lake_dir)
+    adopt_table(spark, inp.rates(), EXCHANGE_RATE, lake.exchange_rate)
+    create_table(spark, carry_plans.carry_rows(inp.rates(), None), FX_CARRY, lake.fx_carry, unique=True)
+    c = resolved_carry(carry_plans.carry_rows(inp.rates(), None), 90).drop("tenor_days")
+    create_table(spark, returns_on_panel(spot_panel(inp.rates()), c), FX_RETURN, lake.fx_return(), unique=True)
+    before = {(r.asof_dt, r.currency): r.total_return for r in lake_returns(spark, lake).collect()}
+    dates = sorted({d for d, _ in before})
+    start, end = dates[len(dates) // 3], dates[len(dates) // 2]
+    after = {(r.asof_dt, r.currency): r.total_return
+             for r in refresh.refresh_date_range(spark, sf, start=start, end=end, ccys=["EUR"],
+                                                 lake_dir=lake_dir).collect()}
+    # Only EUR rows from the slice start up to one calendar step past its end may change.
+    limit = dates[dates.index(end) + 1] if dates.index(end) + 1 < len(dates) else end + dt.timedelta(days=7)
+    for k, v in before.items():
+        if not (k[1] == "EUR" and start <= k[0] <= limit):
+            assert after.get(k) == v, k
+    assert set(before) <= set(after)

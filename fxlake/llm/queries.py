@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.llm import decontaminate, jaccard_join, language, mixing, sharding
+from fxlake.llm import decontaminate, exact_dedup, jaccard_join, language, mixing, quality, sharding, url_filter
 from fxlake.tables import source_path
 
 N_SHARDS = 16
+URL_RULES = [
+    url_filter.Rule("com/", "allow"),
+    url_filter.Rule("example.com/en/", "block"),
+    url_filter.Rule("www.example.com/en/", "allow"),
+    url_filter.Rule("net/es/", "block"),
+    url_filter.Rule("net/fr/", "block"),
+]
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -20,6 +29,30 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether to allow or block each page's url, by given rules or else by mined ones."""
+    return url_filter.judge_urls(table(spark, source_dir, "pages"), URL_RULES).withColumnRenamed("id", "page_id")
+
+
+def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which document stands for each document's text, whitespace aside, in a new index."""
+    index = exact_dedup.DigestIndex(spark, f"text_digests_{uuid.uuid4().hex}")
+    try:
+        judged = exact_dedup.deduplicate(table(spark, source_dir, "documents"), index).checkpoint()
+    finally:
+        index.drop()
+    return judged.withColumnRenamed("id", "doc_id")
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quality of every document, learned from the labels of four fifths of them."""
+    documents = table(spark, source_dir, "documents")
+    held_out = _fold(5) == 0
+    net = quality.fit(documents, table(spark, source_dir, "labels").where(~held_out))
+    return (quality.score_quality(documents, net).withColumnRenamed("id", "doc_id")
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
+
+
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents in 16 shards whose row counts differ by one at most, equal texts together."""
     row = F.struct("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),

@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.llm import decontaminate, exact_dedup, jaccard_join, language, mixing, quality, sharding, url_filter
+from fxlake.llm import (decontaminate, exact_dedup, jaccard_join, language, mixing, personal_data, quality, sharding,
+                        url_filter)
 from fxlake.tables import source_path
 
 N_SHARDS = 16
@@ -91,3 +92,18 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     model = language.fit(documents.where(~held_out))
     return (language.identify(documents, model).withColumnRenamed("id", "doc_id")
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+
+
+def _written(spans: str) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where personal data stands in every document."""
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.PATTERN_KINDS]
+    return (personal_data.find_personal_data(table(spark, source_dir, "documents"))
+            .select(F.col("id").alias("doc_id"), *counts, F.sha2(_written("base"), 256).alias("base_sha256"),
+                    _written("spans").alias("spans")))

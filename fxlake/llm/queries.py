@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.llm import (decontaminate, exact_dedup, jaccard_join, language, mixing, personal_data, quality, sharding,
-                        url_filter)
+from fxlake.llm import (decontaminate, exact_dedup, jaccard_join, language, mixing, passages, personal_data,
+                        quality, sharding, url_filter)
 from fxlake.tables import source_path
 
 N_SHARDS = 16
@@ -45,6 +45,12 @@ def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     return judged.withColumnRenamed("id", "doc_id")
 
 
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document already has, exactly or nearly."""
+    found = passages.repeated_passages(table(spark, source_dir, "documents"))
+    return found.withColumnsRenamed({"id": "doc_id", "other_id": "other_doc_id"})
+
+
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quality of every document, learned from the labels of four fifths of them."""
     documents = table(spark, source_dir, "documents")

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxlake.llm.components import connected_components
+from fxlake.llm.joins import narrow_side
 from fxlake.llm.textarrays import SPACED, grams, mix, pieces, words
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,8 +39,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FREQUENT = 0.001
 #: Lists up to this length are joined pair by pair.
 SHORT_LIST = 16
-#: Text that one side of a search cell holds.
-BLOCK_BYTES = 4 << 20
+#: Shingles that one side of a search cell holds.
+BLOCK_SHINGLES = 1 << 20
 _COUNTED = 1 << 21
 _LAST = np.uint64(1 << 63)
 
@@ -235,14 +236,13 @@ def _search(cells: DataFrame, n: int, percent: int) -> DataFrame:
     return cells.groupBy("component", "i", "j").applyInArrow(search, "a long, b long")
 
 
-def _links(documents: DataFrame, clusters: DataFrame, n: int, percent: int) -> DataFrame:
+def _links(documents: DataFrame, clusters: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFrame:
     """Spanning links between the classes of each cluster."""
-    members = (documents.join(clusters, documents["id"] == clusters["node"]).select("id", "text", "component")
-               .dropDuplicates(["id"]))
-    sizes = (documents.select("id", F.octet_length("text").alias("bytes")).join(clusters, F.col("id") == F.col("node"))
-             .groupBy("component").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).cast("int").alias("blocks")))
+    sized = classes.select("id", "size").join(clusters, F.col("id") == F.col("node")).select("node", "component", "size")
+    blocks = sized.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    members = narrow_side(clusters.join(blocks, "component"))
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    cells = (members.join(sizes, "component").withColumn("block", block)
+    cells = (documents.join(members, F.col("id") == F.col("node")).withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("component", "id", "text", "block", F.least("block", "other").alias("i"),
                      F.greatest("block", "other").alias("j")))
@@ -262,7 +262,7 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80, id_col:
     signed = _signatures(rows, n, percent, frequent_shingles(rows, n)).checkpoint()
     classes = (signed.where("size > 0").groupBy("lo", "hi", "size")
                .agg(F.min("id").alias("id"), F.first("leading").alias("leading")))
-    links = _links(rows, _clusters(classes, percent).checkpoint(), n, percent)
+    links = _links(rows, _clusters(classes, percent), classes, n, percent)
     joined = connected_components(links)
     groups = (classes.select("lo", "hi", "size", F.col("id").alias("node")).join(joined, "node", "left")
               .select("lo", "hi", "size", F.coalesce("component", "node").alias("component_id")))
@@ -274,5 +274,5 @@ def keep_one_per_group(documents: DataFrame, n: int = 5, percent: int = 80, id_c
                        text_col: str = "text") -> DataFrame:
     """The documents without near copies: of each group only the document with the least id stays."""
     groups = similar_groups(documents, n, percent, id_col, text_col)
-    others = groups.where("id <> component_id").select(F.col("id").alias(id_col))
+    others = narrow_side(groups.where("id <> component_id").select(F.col("id").alias(id_col)))
     return documents.join(others, id_col, "left_anti").select(*documents.columns)

@@ -35,13 +35,13 @@ from fxlake.llm.textarrays import SPACED, grams, mix, pieces, words
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Documents whose share of all documents a shingle must reach to count as frequent.
-FREQUENT = 0.001
+#: Share of all documents in which a shingle counts as frequent.
+FREQUENT = 0.0001
 #: Lists up to this length are joined pair by pair.
-SHORT_LIST = 16
+SHORT_LIST = 64
 #: Shingles that one side of a search cell holds.
 BLOCK_SHINGLES = 1 << 20
-_COUNTED = 1 << 21
+_COUNTED = 1 << 22
 _LAST = np.uint64(1 << 63)
 
 
@@ -71,41 +71,40 @@ def shingle_sets(texts: pa.Array, n: int, frequent: np.ndarray) -> tuple[np.ndar
 
 
 def frequent_shingles(documents: DataFrame, n: int) -> np.ndarray:
-    """Shingles found in at least one in a thousand documents, sorted.
+    """Shingles found in at least one in ten thousand documents, sorted.
 
-    There are at most a thousand times the mean set size of them, however many
-    documents there are.  Tasks count in bounded buffers and drop what occurs
-    once in a buffer; the join is exact for any choice of frequent shingles,
-    the counts only decide its speed.
+    There are at most ten thousand times the mean set size of them, however
+    many documents there are.  Tasks count in bounded buffers and drop what
+    occurs once in a buffer; the join is exact for any choice of frequent
+    shingles, the counts only decide its speed.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        none = np.zeros(0, np.uint64)
+        held, size, none = [], 0, np.zeros(0, np.uint64)
 
         def repeated() -> pa.RecordBatch:
             value, times = np.unique(np.concatenate(held or [none]), return_counts=True)
-            often = times >= max(2, FREQUENT * docs / 2)
+            often = times > 1
             return pa.RecordBatch.from_arrays([pa.array(value[often].view(np.int64)), pa.array(times[often])],
                                               names=["shingle", "n"])
-        docs = 0
+
         for batch in batches:
             for _, texts in pieces(batch.column(0)):
                 held.append(shingle_sets(texts, n, none)[1])
-                size, docs = size + len(held[-1]), docs + len(texts)
+                size += len(held[-1])
                 if size >= _COUNTED:
                     yield repeated()
-                    held, size, docs = [], 0, 0
+                    held, size = [], 0
         yield repeated()
 
     counted = documents.select("text").mapInArrow(count, "shingle long, n long")
-    least = max(SHORT_LIST, FREQUENT * documents.count())
+    least = max(SHORT_LIST // 4, FREQUENT * documents.count())
     rows = counted.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("shingle").collect()
     return np.sort(np.array([r[0] for r in rows], np.int64).view(np.uint64))
 
 
 def _signatures(documents: DataFrame, n: int, percent: int, frequent: np.ndarray) -> DataFrame:
     """Per document: set size, a 128-bit digest of the set, and its first shingles in the common order."""
-    shared = _shared(percent)
+    fewest = _fewest(percent)
     known = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +119,7 @@ def _signatures(documents: DataFrame, n: int, percent: int, frequent: np.ndarray
                     digests.append((sums[start + size] - sums[start]).view(np.int64))
                 # the set must hold enough shingles for a different one to reach the threshold
                 length = np.where(size * (100 - percent) >= percent,
-                                  np.minimum(size, size - -(-size * percent // 100) + shared), 0)
+                                  np.minimum(size, size - -(-size * percent // 100) + np.maximum(fewest, size // 20)), 0)
                 kept = np.arange(len(row)) - start[row] < length[row]
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(length))), pa.int32()),
                                                  pa.array(value[kept].view(np.int64)))
@@ -131,8 +130,11 @@ def _signatures(documents: DataFrame, n: int, percent: int, frequent: np.ndarray
     return documents.mapInArrow(sign, "id long, size long, lo long, hi long, leading array<long>")
 
 
-def _shared(percent: int) -> int:
-    """How many of their leading shingles two different linked sets share at least."""
+def _fewest(percent: int) -> int:
+    """How many leading shingles two different linked sets share at least, whatever their size.
+
+    Larger sets have longer leading parts, which share at least a twentieth of the set.
+    """
     return max(1, min(3, percent // max(1, 100 - percent)))
 
 
@@ -144,8 +146,9 @@ def _clusters(classes: DataFrame, percent: int) -> DataFrame:
     short = listed.where(F.col("n") <= SHORT_LIST).select("shingle", "id", "size")
     pairs = (short.alias("x").join(short.alias("y"), "shingle")
              .where("x.id < y.id").where(F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)
-             .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b")).count()
-             .where(F.col("count") >= _shared(percent)).select("a", "b"))
+             .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+             .agg(F.count("*").alias("n"), F.min(F.least("x.size", "y.size")).alias("size"))
+             .where(F.col("n") >= F.greatest(F.lit(_fewest(percent)), F.floor(F.col("size") / 20))).select("a", "b"))
     stars = listed.where(F.col("n") > SHORT_LIST).select(F.col("id").alias("a"), F.col("least").alias("b"))
     return connected_components(pairs.union(stars))
 
@@ -167,8 +170,9 @@ class _Forest:
         return x != y
 
 
-def divide_skip(query: np.ndarray, lists: np.ndarray, starts: np.ndarray, n_rows: int, needed: int) -> tuple:
-    """Rows that occur in at least ``needed`` of the query's inverted lists, and how often.
+def divide_skip(query: np.ndarray, lists: np.ndarray, starts: np.ndarray, n_rows: int, needed: int,
+                above: int = -1) -> tuple[np.ndarray, np.ndarray]:
+    """Rows after ``above`` that occur in at least ``needed`` of the query's inverted lists, and how often.
 
     ``lists[starts[s]:starts[s + 1]]`` are the rows that hold shingle ``s``, ascending.
     """
@@ -180,6 +184,7 @@ def divide_skip(query: np.ndarray, lists: np.ndarray, starts: np.ndarray, n_rows
     merged = np.concatenate([lists[starts[s]:starts[s + 1]] for s in short.tolist()])
     times = np.bincount(merged, minlength=n_rows)
     rows = np.flatnonzero(times >= needed - n_long)
+    rows = rows[rows > above]
     times = times[rows]
     for left, s in zip(range(n_long, 0, -1), long.tolist()):
         alive = times + left >= needed
@@ -213,8 +218,9 @@ def linked_rows(row: np.ndarray, shingle: np.ndarray, side: np.ndarray, percent:
     for q in range(n_rows):
         if size[q] == 0 or across and side[q] == side.max():
             continue
-        rows, shared = divide_skip(local[bounds[q]:bounds[q + 1]], lists, starts, n_rows, -(-int(size[q]) * percent // 100))
-        linked = (100 * shared >= percent * (size[q] + size[rows] - shared)) & (rows != q)
+        rows, shared = divide_skip(local[bounds[q]:bounds[q + 1]], lists, starts, n_rows,
+                                   -(-int(size[q]) * percent // 100), above=-1 if across else q)
+        linked = 100 * shared >= percent * (size[q] + size[rows] - shared)
         found += [(q, r) for r in rows[linked].tolist() if forest.join(q, r)]
     return found
 
@@ -260,9 +266,9 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80, id_col:
     """
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = _signatures(rows, n, percent, frequent_shingles(rows, n)).checkpoint()
-    classes = (signed.where("size > 0").groupBy("lo", "hi", "size")
-               .agg(F.min("id").alias("id"), F.first("leading").alias("leading")))
-    links = _links(rows, _clusters(classes, percent), classes, n, percent)
+    classes = signed.where("size > 0").groupBy("lo", "hi", "size").agg(F.min("id").alias("id")).checkpoint()
+    first = signed.join(narrow_side(classes.select("id")), "id", "left_semi").select("id", "size", "leading")
+    links = _links(rows, _clusters(first, percent), classes, n, percent)
     joined = connected_components(links)
     groups = (classes.select("lo", "hi", "size", F.col("id").alias("node")).join(joined, "node", "left")
               .select("lo", "hi", "size", F.coalesce("component", "node").alias("component_id")))

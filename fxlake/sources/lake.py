@@ -7,11 +7,12 @@ the batch, stages the merged partitions under the session's checkpoint
 folder and then replaces exactly those partitions with dynamic partition
 overwrite.  Other partitions are never rewritten.
 
-Staging cuts the lineage between reading a partition and replacing it, so a
-task retried after a lost executor re-reads the staged copy, not files being
-replaced.  Re-running an upsert with the same batch gives the same table, so
-a run that stopped before the final commit is repaired by running it again.
-There is no transaction log: run one writer per table at a time.
+The merged partitions are first written as a whole beside the table, in
+``<table>.commits``, and then replace the old ones.  If a run stops in between,
+that copy stays, and the next read or write of the table completes the
+replacement.  A table counts as existing only after its first write finished,
+so an interrupted first write is simply done again.  Run one job per table at a
+time.
 """
 
 from __future__ import annotations
@@ -23,11 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fxlake.functions.dates import utc_date
 from fxlake.operators.keys import collapse_identical, keep_last
 from fxlake.operators.merge import merge_rows
 from fxlake.tables import TableSpec
 
 _MAX_RECORDS_PER_FILE = 5_000_000
+_COMPLETE = "_COMPLETE"
+_APPLIED = "_APPLIED"
 
 
 def scratch_dir(spark: SparkSession) -> str:
@@ -57,12 +61,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True once a write into ``path`` has committed at least one partition (or an empty table)."""
+def _mark(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
     fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return False
-    return any(not s.getPath().getName().startswith(".spark-staging") for s in fs.listStatus(p))
+    fs.create(p, True).close()
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True once the first write of a table has finished."""
+    return path_exists(spark, f"{path}/{_COMPLETE}")
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -83,6 +90,7 @@ def read_table(spark: SparkSession, spec: TableSpec, path: str, start=None, end=
     With ``start``/``end`` only the partitions covering those dates are read
     and rows outside them are filtered out.
     """
+    complete_replacements(spark, spec, path)
     df = spark.read.schema(storage_schema(spec)).parquet(path)
     if start is not None or end is not None:
         df = df.where(partition_range(spec, start, end))
@@ -112,10 +120,13 @@ def read_table_storage(spark: SparkSession, spec: TableSpec, path: str) -> DataF
 def _derived(spec: TableSpec, name: str) -> F.Column:
     if name == "bucket":
         return F.pmod(F.xxhash64(*spec.keys), F.lit(spec.partition_buckets or 1)).cast("int")
+    day = F.col(spec.partition_from)
+    if spec.schema[spec.partition_from].dataType.typeName() == "timestamp":
+        day = utc_date(day)
     if name == "year":
-        return F.year(spec.partition_from).cast("int")
+        return F.year(day).cast("int")
     if name == "month":
-        return F.month(spec.partition_from).cast("int")
+        return F.month(day).cast("int")
     raise ValueError(f"unknown partition column {name!r}")
 
 
@@ -197,6 +208,58 @@ def _write_partitions(df: DataFrame, spec: TableSpec, path: str) -> None:
        .parquet(path))
 
 
+def _first_write(spark: SparkSession, df: DataFrame, spec: TableSpec, path: str) -> None:
+    _write_partitions(df, spec, path)
+    _mark(spark, f"{path}/{_COMPLETE}")
+
+
+def _apply(spark: SparkSession, spec: TableSpec, path: str, copy: str) -> None:
+    _write_partitions(spark.read.schema(storage_schema(spec)).parquet(copy), spec, path)
+    _mark(spark, f"{copy}/{_APPLIED}")
+
+
+def complete_replacements(spark: SparkSession, spec: TableSpec, path: str) -> None:
+    """Finish what a stopped run left: apply its complete copies of partitions that are not marked as applied."""
+    fs, folder = _fs_path(spark, f"{path}.commits")
+    if fs.exists(folder):
+        for copy in sorted(s.getPath().toString() for s in fs.listStatus(folder)):
+            if path_exists(spark, f"{copy}/_SUCCESS") and not path_exists(spark, f"{copy}/{_APPLIED}"):
+                _apply(spark, spec, path, copy)
+
+
+def _replace_partitions(spark: SparkSession, merged: DataFrame, spec: TableSpec, path: str) -> None:
+    """Replace the partitions that ``merged`` holds with its rows."""
+    copy = f"{path}.commits/{uuid.uuid4().hex}"
+    merged.write.parquet(copy)
+    _apply(spark, spec, path, copy)
+    remove_own_folder(spark, copy)
+
+
+def _in_partitions(rows: DataFrame, spec: TableSpec) -> F.Column:
+    """Predicate on the storage partitions that ``rows`` touch, for pruning."""
+    key = partition_key(spec)
+    # One value per partition (a month or year): a short list, whatever the number of rows.
+    parts = [r[0] for r in rows.select(key.alias("k")).distinct().collect()]
+    known = key.isin([p for p in parts if p is not None]) if any(p is not None for p in parts) else F.lit(False)
+    return known | key.isNull() if None in parts else known
+
+
+def replace_dates(spark: SparkSession, rows: DataFrame, spec: TableSpec, path: str, dates: DataFrame,
+                  ccys: Sequence[str] | None = None) -> None:
+    """Make ``rows`` the only ones stored for ``dates`` (``asof_dt``) and the currencies given.
+
+    A month of which nothing would remain keeps its old rows.
+    """
+    complete_replacements(spark, spec, path)
+    new = _with_partition(rows.select(*spec.columns), spec).checkpoint()
+    dated = _with_partition(dates.select("asof_dt").distinct(), spec)
+    stored = spark.read.schema(storage_schema(spec)).parquet(path).where(_in_partitions(dated, spec))
+    listed = F.broadcast(dated.select("asof_dt", F.lit(True).alias("_listed")))
+    replaced = F.col("_listed").isNotNull() & (F.col("currency").isin(list(ccys)) if ccys else F.lit(True))
+    kept = stored.join(listed, "asof_dt", "left").where(~replaced).select(*new.columns)
+    _replace_partitions(spark, kept.unionByName(new), spec, path)
+
+
 def create_table(spark: SparkSession, batch: DataFrame, spec: TableSpec, path: str,
                  keys: Sequence[str] | None = None, order_by: Sequence[str] | None = None,
                  unique: bool = False) -> None:
@@ -204,13 +267,13 @@ def create_table(spark: SparkSession, batch: DataFrame, spec: TableSpec, path: s
     prepared = prepare_batch(batch, spec, keys, order_by, unique)
     if table_exists(spark, path):
         raise FileExistsError(f"{spec.name} already exists at {path}")
-    _write_partitions(prepared, spec, path)
+    _first_write(spark, prepared, spec, path)
 
 
 def adopt_table(spark: SparkSession, rows: DataFrame, spec: TableSpec, path: str) -> None:
     """Store an existing table's rows as they are (duplicates kept) in the lake layout."""
     out = rows.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
-    _write_partitions(_with_partition(out, spec), spec, path)
+    _first_write(spark, _with_partition(out, spec), spec, path)
 
 
 def upsert(spark: SparkSession, batch: DataFrame, spec: TableSpec, path: str,
@@ -227,8 +290,9 @@ def upsert(spark: SparkSession, batch: DataFrame, spec: TableSpec, path: str,
     keys = validate_keys(batch, keys if keys is not None else spec.keys)
     prepared = prepare_batch(batch, spec, keys, order_by, unique)
     if not table_exists(spark, path):
-        _write_partitions(prepared, spec, path)
+        _first_write(spark, prepared, spec, path)
         return
+    complete_replacements(spark, spec, path)
     staging = new_scratch_path(spark, f"staging-{spec.name}")
     try:
         if materialized:
@@ -236,22 +300,9 @@ def upsert(spark: SparkSession, batch: DataFrame, spec: TableSpec, path: str,
         else:
             prepared.write.parquet(staging)
             staged = spark.read.schema(storage_schema(spec)).parquet(staging)
-        # One value per partition touched (a month or year): a short list, whatever the batch size.
-        key = partition_key(spec)
-        parts = [r[0] for r in staged.select(key.alias("k")).distinct().collect()]
-        if not parts:
+        if staged.isEmpty():
             return
-        known = [y for y in parts if y is not None]
-        touched = key.isin(known) if known else F.lit(False)
-        if None in parts:
-            touched = touched | key.isNull()
-        stored = spark.read.schema(storage_schema(spec)).parquet(path).where(touched)
-        merged = merge_rows(stored, staged, keys)
-        merged_path = f"{staging}-merged"
-        try:
-            merged.write.parquet(merged_path)
-            _write_partitions(spark.read.schema(storage_schema(spec)).parquet(merged_path), spec, path)
-        finally:
-            remove_own_folder(spark, merged_path)
+        stored = spark.read.schema(storage_schema(spec)).parquet(path).where(_in_partitions(staged, spec))
+        _replace_partitions(spark, merge_rows(stored, staged, keys), spec, path)
     finally:
         remove_own_folder(spark, staging)

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fxlake.sources import lake
 from fxlake.sources.lake import create_table, read_table, read_table_storage, upsert
+from fxlake.sources.store import spot_panel
 from fxlake.tables import EXCHANGE_RATE, TableSpec
 
 KV = TableSpec("kv", T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.DoubleType()),
@@ -86,7 +90,6 @@ def test_rate_upsert_rewrites_only_touched_partitions(spark, lake_dir):
     schema = EXCHANGE_RATE.schema
     from fxlake.sources.lake import adopt_table
     adopt_table(spark, spark.createDataFrame(rows, schema), EXCHANGE_RATE, path)
-    import glob
     before = sorted(glob.glob(f"{path}/year=2023/month=12/*.parquet"))
     upsert(spark, spark.createDataFrame([_rate(dt.date(2024, 1, 3), "JPY", 0, 142.0)], schema), EXCHANGE_RATE,
            path, unique=True)
@@ -123,3 +126,52 @@ def test_reordered_batch_columns_are_matched_by_name(spark, lake_dir):
     swapped = spark.createDataFrame([(2, 5.0, "a")], "seq int, v double, k string")
     upsert(spark, swapped, KV, path)
     assert _kv(spark, path) == [("a", 5.0)]
+
+
+def test_a_stop_while_partitions_are_replaced_is_completed(spark, lake_dir, monkeypatch):
+    path = f"{lake_dir}/exchange_rate"
+    schema = EXCHANGE_RATE.schema
+    create_table(spark, spark.createDataFrame([_rate(dt.date(2024, 1, 2), "EUR", 0, 1.1)], schema), EXCHANGE_RATE, path)
+
+    def stopped(df, spec, target):
+        for file in glob.glob(f"{target}/year=2024/month=1/*.parquet"):
+            os.remove(file)
+        raise OSError("stopped after the old partition was deleted")
+
+    batch = spark.createDataFrame([_rate(dt.date(2024, 1, 3), "EUR", 0, 1.2)], schema)
+    with monkeypatch.context() as patched:
+        patched.setattr(lake, "_write_partitions", stopped)
+        with pytest.raises(OSError):
+            upsert(spark, batch, EXCHANGE_RATE, path)
+    for _ in range(2):
+        got = sorted((str(r.asof_dt), r.rate) for r in read_table(spark, EXCHANGE_RATE, path).collect())
+        assert got == [("2024-01-02", 1.1), ("2024-01-03", 1.2)]
+        upsert(spark, batch, EXCHANGE_RATE, path)
+
+
+def test_an_interrupted_first_write_is_done_again(spark, lake_dir, monkeypatch):
+    path = f"{lake_dir}/exchange_rate"
+    rows = spark.createDataFrame([_rate(dt.date(2023, 12, 29), "EUR", 0, 1.1), _rate(dt.date(2024, 1, 2), "EUR", 0, 1.2)],
+                                 EXCHANGE_RATE.schema)
+    write = lake._write_partitions
+
+    def halfway(df, spec, target):
+        write(df.where("year = 2023"), spec, target)
+        raise OSError("stopped after the first partition")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(lake, "_write_partitions", halfway)
+        with pytest.raises(OSError):
+            lake.adopt_table(spark, rows, EXCHANGE_RATE, path)
+    assert not lake.table_exists(spark, path)
+    lake.adopt_table(spark, rows, EXCHANGE_RATE, path)
+    assert read_table(spark, EXCHANGE_RATE, path).count() == 2
+
+
+def test_a_key_whose_rows_differ_in_any_column_has_no_value(spark):
+    day = dt.date(2025, 3, 12)
+    rows = [(day, "CHF", 0, "spot", None, 0.9), (day, "CHF", 0, "spot", 0.9, 0.9),  # one rate is missing
+            (day, "KRW", 0, "spot", 1300.0, 1300.0), (day, "KRW", 0, "spot", 1300.0, None),  # one converted rate is
+            (day, "JPY", 0, "spot", 150.0, 150.0), (day, "JPY", 0, "spot", 150.0, 150.0)]
+    got = {r.currency: r.spot for r in spot_panel(spark.createDataFrame(rows, EXCHANGE_RATE.schema)).collect()}
+    assert got == {"CHF": None, "KRW": None, "JPY": 150.0}

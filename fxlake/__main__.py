@@ -40,12 +40,21 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(table))
     parser.add_argument("source_dir", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("--lake-dir", help="root of the lake that writing jobs maintain")
+    parser.add_argument("--start", help="first date, yyyy-mm-dd")
+    parser.add_argument("--end", help="last date, yyyy-mm-dd")
+    parser.add_argument("--ccys", nargs="+", help="currencies")
+    parser.add_argument("--tenor", help="forward tenor of returns: 1M, 3M, 6M or 1Y")
+    parser.add_argument("--tenor-days", type=int, help="forward tenor in days")
+    parser.add_argument("--n-days", type=int, help="return horizon in observations")
+    parser.add_argument("--sheet-format", choices=["parquet", "csv"], help="format of the wide sheets")
     parser.add_argument("--out", help="write the job's result here as Parquet")
     args = parser.parse_args(argv)
-    spark = configure(SparkSession.builder.appName(f"fxlake-{args.job}").getOrCreate())
     fn = table[args.job]
-    kwargs = {"lake_dir": args.lake_dir} if "lake_dir" in inspect.signature(fn).parameters else {}
-    df = fn(spark, args.source_dir, **kwargs)
+    given = {k: v for k, v in vars(args).items() if k not in ("job", "source_dir", "out") and v is not None}
+    if unknown := sorted(set(given) - set(inspect.signature(fn).parameters)):
+        parser.error(f"{args.job} takes no {', '.join(unknown)}")
+    spark = configure(SparkSession.builder.appName(f"fxlake-{args.job}").getOrCreate())
+    df = fn(spark, args.source_dir, **given)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:

@@ -48,7 +48,7 @@ def annualized_carry(forward: Column | str, spot: Column | str, tenor_days: Colu
     NULL if either rate is NULL, the spot is zero or the ratio is not positive.
     """
     days = F.lit(tenor_days) if isinstance(tenor_days, int) else _col(tenor_days)
-    ratio = F.try_divide(nan_to_null(forward), nan_to_null(spot))
+    ratio = nan_to_null(F.try_divide(nan_to_null(forward), nan_to_null(spot)))
     return F.when(ratio > 0, F.ln(ratio) * F.try_divide(F.lit(360.0), days.cast("double")))
 
 

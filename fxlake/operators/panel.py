@@ -77,37 +77,34 @@ def unpivot_wide(df: DataFrame, id_col: str, value_cols: Sequence[str], value_na
     return long.withColumn(value_name, nan_to_null(value_name))
 
 
-def pivot_by_currency(
-    df: DataFrame,
-    value: str,
-    ccys: Sequence[str] | None = None,
-    on_conflict: str = "error",
-) -> DataFrame:
+def _cells(df: DataFrame, value: str) -> DataFrame:
+    """One row per date and currency: the value, and whether the stored ones differ (NULL counts as a value)."""
+    v = nan_to_null(value)
+    cells = df.groupBy("asof_dt", "currency").agg(
+        F.min(v).alias(value), F.max(v).alias("_hi"), F.count(v).alias("_nv"), F.count(F.lit(1)).alias("_n"))
+    differs = (F.col(value) != F.col("_hi")) | ((F.col("_nv") > 0) & (F.col("_nv") < F.col("_n")))
+    return cells.select("asof_dt", "currency", value, F.coalesce(differs, F.lit(False)).alias("_differs"))
+
+
+def agreed_dates(df: DataFrame, value: str) -> DataFrame:
+    """The rows of dates on which every currency has one value."""
+    disputed = _cells(df, value).where("_differs").select("asof_dt").distinct()
+    return df.join(disputed, "asof_dt", "left_anti")
+
+
+def pivot_by_currency(df: DataFrame, value: str, ccys: Sequence[str] | None = None) -> DataFrame:
     """Long ``(asof_dt, currency, value)`` to one row per date, one column per currency.
 
     Columns are sorted by currency code and rows by date.  Identical repeats
-    of a cell are allowed.  A cell with more than one distinct value (NULL
-    counts as a value) fails the job with an error naming the cell when
-    ``on_conflict='error'``; with ``on_conflict='skip_dates'`` every date that
-    holds such a cell is left out.
+    of a cell are allowed.  A cell with more than one distinct value fails the
+    job with an error naming the cell.
     """
-    if on_conflict not in ("error", "skip_dates"):
-        raise ValueError("on_conflict must be 'error' or 'skip_dates'")
-    v = nan_to_null(value)
-    cells = df.groupBy("asof_dt", "currency").agg(
-        F.min(v).alias("lo"), F.max(v).alias("hi"), F.count(v).alias("nv"), F.count(F.lit(1)).alias("n")
-    )
-    conflict = (F.col("lo") != F.col("hi")) | ((F.col("nv") > 0) & (F.col("nv") < F.col("n")))
-    if on_conflict == "error":
-        msg = F.concat(F.lit("conflicting values for cell asof_dt="), F.col("asof_dt").cast("string"),
-                       F.lit(", currency="), F.col("currency"))
-        cells = cells.select("asof_dt", "currency", F.when(conflict, F.raise_error(msg)).otherwise(F.col("lo"))
-                             .cast("double").alias(value))
-    else:
-        bad_dates = cells.where(conflict).select("asof_dt").distinct()
-        cells = cells.join(bad_dates, "asof_dt", "left_anti").select("asof_dt", "currency", F.col("lo").alias(value))
+    msg = F.concat(F.lit("conflicting values for cell asof_dt="), F.col("asof_dt").cast("string"),
+                   F.lit(", currency="), F.col("currency"))
+    cells = _cells(df, value).select("asof_dt", "currency", F.when(F.col("_differs"), F.raise_error(msg))
+                                     .otherwise(F.col(value)).cast("double").alias(value))
     if ccys is None:
         # One value per currency: the column list, bounded by the currency universe.
-        ccys = [r[0] for r in cells.select("currency").distinct().collect()]
+        ccys = [r[0] for r in df.select("currency").distinct().collect()]
     ccys = sorted(set(ccys))
     return cells.groupBy("asof_dt").pivot("currency", ccys).agg(F.first(value)).orderBy("asof_dt")

@@ -41,10 +41,11 @@ def build_carry_table(spark: SparkSession, source_dir: str, tenor_days: int | Se
                       start=None, end=None, ccys=None, lake_dir: str | None = None) -> DataFrame:
     """Compute carry from the stored rates and upsert it into ``fx_carry``.
 
-    Rows with a NULL carry are written too.  Returns the computed rows.
+    Rates come from the lake once it holds them.  Rows with a NULL carry are
+    written too.  Returns the stored rows of the requested slice.
     """
     lake = Lake.open(spark, lake_dir)
-    rows = carry_rows(Inputs(spark, source_dir).rates(), tenor_days, start, end, ccys)
+    rows = carry_rows(Inputs(spark, source_dir, lake).rates(), tenor_days, start, end, ccys)
     upsert(spark, rows, FX_CARRY, lake.fx_carry, unique=True)
     return lake_carry(spark, lake).where(date_filter(start, end) & currency_filter(ccys) & tenor_filter(tenor_days))
 

@@ -57,19 +57,29 @@ class Lake:
 
 
 class Inputs:
-    """Typed access to the input tables of a source folder."""
+    """Typed access to the input tables of a source folder.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    Rates and carry come from the lake's own tables once jobs have written them there.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, lake: "Lake | str | None" = None,
+                 sheet_format: str = "parquet"):
         self.spark = spark
         self.source_dir = source_dir
+        self.sheet_format = sheet_format
+        self.lake = Lake(lake.rstrip("/")) if isinstance(lake, str) else lake
 
     def path(self, name: str) -> str:
         return source_path(self.source_dir, name)
 
     def rates(self) -> DataFrame:
+        if self.lake and table_exists(self.spark, self.lake.exchange_rate):
+            return lake_rates(self.spark, self.lake)
         return read_rates(self.spark, self.path("rate_store"))
 
     def carry(self) -> DataFrame:
+        if self.lake and table_exists(self.spark, self.lake.fx_carry):
+            return lake_carry(self.spark, self.lake)
         return read_carry_table(self.spark, self.path("carry_store"))
 
     def fixes(self) -> DataFrame:
@@ -79,7 +89,8 @@ class Inputs:
         return read_feed(self.spark, self.path("quote_feed"))
 
     def sheet(self, name: str) -> Sheet:
-        return read_sheet(self.spark, self.path(name))
+        path = self.path(name) if self.sheet_format == "parquet" else f"{self.source_dir}/{name}.{self.sheet_format}"
+        return read_sheet(self.spark, path, self.sheet_format)
 
 
 def ensure_store_tables(spark: SparkSession, inputs: Inputs, lake: Lake, carry: bool = False) -> None:

@@ -2,6 +2,7 @@
 
 Filters are column predicates pushed into the Parquet scan.  Omitted bounds
 are simply left out of the predicate; nothing is collected to build them.
+With ``lake_dir`` they read the tables that the jobs maintain there, if any.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from fxlake.functions.measures import nan_to_null
 from fxlake.operators.calendar import observation_calendar as calendar_of
-from fxlake.operators.panel import currency_filter, date_filter, pivot_by_currency, select_quote, tenor_filter
+from fxlake.operators.panel import (
+    agreed_dates, currency_filter, date_filter, pivot_by_currency, select_quote, tenor_filter)
 from fxlake.plans import sql_parts as sql
 from fxlake.plans.common import Inputs
 from fxlake.sources.store import resolved_carry, spot_panel
@@ -45,49 +47,67 @@ def carry(carry_table: DataFrame, start: Dates = None, end: Dates = None, ccys:
 
 
 def read_spot(spark: SparkSession, source_dir: str, start: Dates = None, end: Dates = None,
-              ccys: Sequence[str] | None = None, per_usd: bool = True) -> DataFrame:
+              ccys: Sequence[str] | None = None, per_usd: bool = True, lake_dir: str | None = None) -> DataFrame:
     """Spot rates for a date range and currency list, in long form."""
-    return spot(Inputs(spark, source_dir).rates(), start, end, ccys, per_usd)
+    return spot(Inputs(spark, source_dir, lake_dir).rates(), start, end, ccys, per_usd)
 
 
 def read_spot_wide(spark: SparkSession, source_dir: str, start: Dates = None, end: Dates = None,
-                   ccys: Sequence[str] | None = ("EUR", "JPY"), on_conflict: str = "skip_dates") -> DataFrame:
+                   ccys: Sequence[str] | None = None, lake_dir: str | None = None) -> DataFrame:
     """Spot per dollar, one column per currency and one row per date.
 
-    A cell with differing stored values fails the job when
-    ``on_conflict='error'``; ``'skip_dates'`` leaves out the dates holding one.
+    A cell with differing stored values fails the job and is named in the error.
     """
-    rows = spot(Inputs(spark, source_dir).rates(), start, end, ccys, True)
-    return pivot_by_currency(rows, "spot", ccys, on_conflict)
+    rows = spot(Inputs(spark, source_dir, lake_dir).rates(), start, end, ccys, True)
+    return pivot_by_currency(rows, "spot", ccys)
 
 
 def read_forward(spark: SparkSession, source_dir: str, start: Dates = None, end: Dates = None,
                  ccys: Sequence[str] | None = None, tenor_days: int | Sequence[int] | None = None,
-                 per_usd: bool = True) -> DataFrame:
+                 per_usd: bool = True, lake_dir: str | None = None) -> DataFrame:
     """Outright forwards for one or several tenors, in long form, with ``tenor_days``."""
-    return forward(Inputs(spark, source_dir).rates(), start, end, ccys, tenor_days, per_usd)
+    return forward(Inputs(spark, source_dir, lake_dir).rates(), start, end, ccys, tenor_days, per_usd)
 
 
 def read_forward_wide(spark: SparkSession, source_dir: str, start: Dates = None, end: Dates = None,
-                      ccys: Sequence[str] | None = ("EUR", "MXN"), tenor_days: int = 90,
-                      on_conflict: str = "skip_dates") -> DataFrame:
+                      ccys: Sequence[str] | None = None, tenor_days: int = 90,
+                      lake_dir: str | None = None) -> DataFrame:
     """One forward tenor per dollar, one column per currency and one row per date."""
-    rows = forward(Inputs(spark, source_dir).rates(), start, end, ccys, tenor_days, True)
-    return pivot_by_currency(rows, "forward", ccys, on_conflict)
+    rows = forward(Inputs(spark, source_dir, lake_dir).rates(), start, end, ccys, tenor_days, True)
+    return pivot_by_currency(rows, "forward", ccys)
 
 
 def read_carry(spark: SparkSession, source_dir: str, start: Dates = None, end: Dates = None,
-               ccys: Sequence[str] | None = None, tenor_days: int = 90) -> DataFrame:
+               ccys: Sequence[str] | None = None, tenor_days: int = 90, lake_dir: str | None = None) -> DataFrame:
     """Stored carry for one tenor, in long form."""
-    return carry(Inputs(spark, source_dir).carry(), start, end, ccys, tenor_days)
+    return carry(Inputs(spark, source_dir, lake_dir).carry(), start, end, ccys, tenor_days)
 
 
 def read_carry_wide(spark: SparkSession, source_dir: str, start: Dates = None, end: Dates = None,
-                    ccys: Sequence[str] | None = ("GBP", "JPY"), tenor_days: int = 90,
-                    on_conflict: str = "skip_dates") -> DataFrame:
+                    ccys: Sequence[str] | None = None, tenor_days: int = 90,
+                    lake_dir: str | None = None) -> DataFrame:
     """Stored carry for one tenor, one column per currency and one row per date."""
-    rows = carry(Inputs(spark, source_dir).carry(), start, end, ccys, tenor_days)
-    return pivot_by_currency(rows, "carry", ccys, on_conflict)
+    rows = carry(Inputs(spark, source_dir, lake_dir).carry(), start, end, ccys, tenor_days)
+    return pivot_by_currency(rows, "carry", ccys)
+
+
+def agreed_spot_wide(spark: SparkSession, source_dir: str, ccys: Sequence[str] = ("EUR", "JPY")) -> DataFrame:
+    """Spot of a few currencies side by side, on the dates whose stored values agree."""
+    return pivot_by_currency(agreed_dates(read_spot(spark, source_dir, ccys=ccys), "spot"), "spot", ccys)
+
+
+def agreed_forward_wide(spark: SparkSession, source_dir: str, ccys: Sequence[str] = ("EUR", "MXN"),
+                        tenor_days: int = 90) -> DataFrame:
+    """One forward tenor of a few currencies side by side, on the dates whose stored values agree."""
+    rows = read_forward(spark, source_dir, ccys=ccys, tenor_days=tenor_days)
+    return pivot_by_currency(agreed_dates(rows, "forward"), "forward", ccys)
+
+
+def agreed_carry_wide(spark: SparkSession, source_dir: str, ccys: Sequence[str] = ("GBP", "JPY"),
+                      tenor_days: int = 90) -> DataFrame:
+    """Stored carry of a few currencies side by side, on the dates whose stored values agree."""
+    rows = read_carry(spark, source_dir, ccys=ccys, tenor_days=tenor_days)
+    return pivot_by_currency(agreed_dates(rows, "carry"), "carry", ccys)
 
 
 def date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -64,11 +64,12 @@ def build_return_table(spark: SparkSession, source_dir: str, n_days: int = 1, te
                        start=None, end=None, ccys=None, lake_dir: str | None = None) -> DataFrame:
     """Daily returns from stored spot and carry, upserted into ``fx_return``.
 
+    Rates and carry come from the lake once it holds them.
     Each tenor and horizon has its own return table.  Returns the rows of the
     run's slice as stored.
     """
-    inp = Inputs(spark, source_dir)
     lake = Lake.open(spark, lake_dir)
+    inp = Inputs(spark, source_dir, lake)
     rows = returns_from_store(inp.rates(), inp.carry(), n_days, tenor, start, end, ccys)
     upsert(spark, rows, FX_RETURN, lake.fx_return(tenor, n_days), unique=True)
     return lake_returns(spark, lake, tenor, n_days).where(date_filter(start, end) & currency_filter(ccys))
@@ -123,8 +124,8 @@ def returns_by_tenor(spark: SparkSession, source_dir: str, tenors: Sequence[str]
     tenor's rows are then upserted into its own return table.  The result
     stacks the tables with a ``tenor`` column.
     """
-    inp = Inputs(spark, source_dir)
     lake = Lake.open(spark, lake_dir)
+    inp = Inputs(spark, source_dir, lake)
     stacked_spec = TableSpec("fx_return_by_tenor", T.StructType(
         [T.StructField("tenor", T.StringType()), *FX_RETURN.schema.fields]), ("tenor", *FX_RETURN.keys))
     rows = write_run_log(spark, returns_all_tenors(inp.rates(), inp.carry(), tenors, n_days),

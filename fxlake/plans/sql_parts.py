@@ -12,9 +12,10 @@ def num(col: str) -> str:
 
 # One value per stored rate key, NULL where the key's rows disagree; NULL dates ignored.
 def resolved(table: str, value: str, where: str = "TRUE") -> str:
-    return (f"SELECT asof_dt, currency, tenor_days, "
-            f"CASE WHEN min(v) = max(v) AND count(v) = count(*) THEN min(v) END AS val "
-            f"FROM (SELECT asof_dt, currency, tenor_days, {num(value)} AS v FROM {table} "
+    row = f"{{'v': {num(value)}}}" if table == "carry_store" else \
+        f"{{'t': tenor, 'r': {num('rate')}, 'u': {num('UnitPerUSD')}}}"
+    return (f"SELECT asof_dt, currency, tenor_days, CASE WHEN count(DISTINCT r) = 1 THEN min(v) END AS val "
+            f"FROM (SELECT asof_dt, currency, tenor_days, {num(value)} AS v, {row} AS r FROM {table} "
             f"WHERE asof_dt IS NOT NULL AND ({where})) GROUP BY asof_dt, currency, tenor_days")
 
 

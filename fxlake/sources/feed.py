@@ -17,7 +17,7 @@ from fxlake.tables import FEED_TENORS, QUOTE_FEED_SCHEMA
 
 FEED_KEY = ("asof_dt", "currency", "tenor")
 FEED_ORDER = ("received_at", "quote_id")
-CURRENCY_PATTERN = "^[A-Z]{3}$"
+CURRENCY_PATTERN = r"^[A-Z]{3}\z"
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:

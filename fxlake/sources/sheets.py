@@ -81,7 +81,8 @@ def resolve_dates(sheet: Sheet) -> DataFrame:
     """One row per parsed date, the later row in file order winning; blank
     and unparseable dates are left out.  Columns: ``asof_dt`` then the currencies."""
     dated = (sheet.rows.where(date_status() == "ok")
-             .select(parse_sheet_date(DATE_COL).alias("asof_dt"), *sheet.currencies, POS_COL))
+             .select(parse_sheet_date(DATE_COL).alias("asof_dt"), *[F.col(f"`{c}`") for c in sheet.currencies],
+                     POS_COL))
     return keep_last(dated, ["asof_dt"], [POS_COL]).drop(POS_COL)
 
 

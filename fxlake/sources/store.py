@@ -18,6 +18,10 @@ from fxlake.operators.panel import currency_filter, date_filter, tenor_filter
 from fxlake.tables import EXCHANGE_RATE_SCHEMA, FX_CARRY_SCHEMA, RATE_FIXES_SCHEMA, RATE_KEYS
 
 
+#: Columns in which the rows of one rate key must agree.
+RATE_ROW = ("tenor", "rate", "UnitPerUSD")
+
+
 def read_rates(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EXCHANGE_RATE_SCHEMA).parquet(path)
 
@@ -45,17 +49,17 @@ def resolved_rate(
     NULL date are ignored; a key whose rows disagree gets NULL.
     """
     sel = rates.where(date_filter(start, end) & currency_filter(ccys) & tenor_filter(tenor_days))
-    return _resolve(sel, tenor_days, value, out or value)
+    return _resolve(sel, tenor_days, value, out or value, RATE_ROW)
 
 
-def _resolve(sel: DataFrame, tenor_days, value: str, out: str) -> DataFrame:
+def _resolve(sel: DataFrame, tenor_days, value: str, out: str, row: Sequence[str] = ()) -> DataFrame:
     # With one tenor, grouping by (asof_dt, currency) leaves the result hash
     # partitioned on the keys the spot/carry/forward joins use, so they need
     # no further shuffle.
     if isinstance(tenor_days, int):
-        one = resolve_unique(sel, ["asof_dt", "currency"], value, out)
+        one = resolve_unique(sel, ["asof_dt", "currency"], value, out, row)
         return one.select("asof_dt", "currency", F.lit(tenor_days).cast("int").alias("tenor_days"), out)
-    return resolve_unique(sel, list(RATE_KEYS), value, out)
+    return resolve_unique(sel, list(RATE_KEYS), value, out, row)
 
 
 def resolved_carry(

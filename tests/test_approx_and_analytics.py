@@ -95,7 +95,7 @@ def test_ewma_matches_recursion(spark, sf, daily):
 
 
 def test_wide_spot_equals_long_reader_pivoted(spark, sf):
-    wide = readers.read_spot_wide(spark, sf, ccys=["EUR", "JPY"])
+    wide = readers.agreed_spot_wide(spark, sf, ccys=["EUR", "JPY"])
     assert wide.columns == ["asof_dt", "EUR", "JPY"]
     long = readers.read_spot(spark, sf, ccys=["EUR", "JPY"]).collect()
     cells = defaultdict(set)
@@ -112,12 +112,12 @@ def test_wide_spot_equals_long_reader_pivoted(spark, sf):
 
 def test_wide_reader_fails_on_conflicting_cell(spark, sf):
     with pytest.raises(Exception, match="conflicting values for cell"):
-        readers.read_spot_wide(spark, sf, ccys=None, on_conflict="error").collect()
+        readers.read_spot_wide(spark, sf).collect()
 
 
 def test_wide_carry_and_forward_readers_have_sorted_columns(spark, sf):
-    assert readers.read_carry_wide(spark, sf, ccys=["JPY", "GBP"]).columns == ["asof_dt", "GBP", "JPY"]
-    assert readers.read_forward_wide(spark, sf, ccys=["MXN", "EUR"]).columns == ["asof_dt", "EUR", "MXN"]
+    assert readers.agreed_carry_wide(spark, sf, ccys=["JPY", "GBP"]).columns == ["asof_dt", "GBP", "JPY"]
+    assert readers.agreed_forward_wide(spark, sf, ccys=["MXN", "EUR"]).columns == ["asof_dt", "EUR", "MXN"]
 
 
 def test_returns_wide_panel_cells(spark, sf, daily):

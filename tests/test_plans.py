@@ -56,7 +56,7 @@ def test_reader_filters_reach_the_scan(spark, sf):
 def test_return_job_reads_only_needed_columns(spark, sf):
     df = returns.returns_from_store(Inputs(spark, sf).rates(), Inputs(spark, sf).carry())
     text = _formatted(df)
-    assert "ReadSchema: struct<asof_dt:date,currency:string,tenor_days:int,UnitPerUSD:double>" in text
+    assert "ReadSchema: struct<asof_dt:date,currency:string,tenor_days:int,tenor:string,rate:double,UnitPerUSD:double>" in text
     assert "ReadSchema: struct<asof_dt:date,currency:string,tenor_days:int,carry:double>" in text
     assert "EqualTo(tenor_days,90)" in text and "EqualTo(tenor_days,0)" in text
 

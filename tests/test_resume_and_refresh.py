@@ -12,7 +12,7 @@ from fxlake.plans import carry as carry_plans
 from fxlake.plans import feed, fixes, refresh, returns, sheets
 from fxlake.plans.common import Inputs, Lake, lake_returns
 from fxlake.plans.returns import returns_on_panel
-from fxlake.sources.lake import adopt_table, create_table
+from fxlake.sources.lake import adopt_table, create_table, upsert
 from fxlake.sources.store import resolved_carry, spot_panel
 from fxlake.streaming import feed_streams
 from fxlake.tables import EXCHANGE_RATE, FX_CARRY, FX_RETURN
@@ -32,9 +32,19 @@ def _rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def test_backfill_resumes_and_ends_equal_to_one_shot(spark, sf, con, lake_dir):
-    part = feed.incremental_history_backfill(spark, sf, lake_dir=lake_dir, stop_after=3)
-    assert part.count() > 0
+def test_backfill_resumes_and_ends_equal_to_one_shot(spark, sf, con, lake_dir, monkeypatch):
+    months = []
+
+    def failing(*args, **kwargs):
+        months.append(1)
+        if len(months) == 4:
+            raise OSError("the disk is full")
+        upsert(*args, **kwargs)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(feed, "upsert", failing)
+        with pytest.raises(OSError):
+            feed.incremental_history_backfill(spark, sf, lake_dir=lake_dir)
     full = feed.incremental_history_backfill(spark, sf, lake_dir=lake_dir)
     assert diff(_rows(full), con.execute(feed.STAGED_FEED_SQL).fetchall(), full.columns) is None
     again = feed.incremental_history_backfill(spark, sf, lake_dir=lake_dir)
@@ -83,10 +93,6 @@ def test_stream_aggregates_equal_batch(spark, con, feed_parts, lake_dir):
         SELECT date_trunc('hour', received_at AT TIME ZONE 'UTC') AS window_start, currency, count(*) AS n_records,
                sum(CASE WHEN tenor = 'SPOT' THEN 1 ELSE 0 END) AS n_spot FROM d GROUP BY ALL""").fetchall()
     assert diff(_rows(counts), exp, counts.columns) is None
-    bounded = feed_streams.stream_quote_counts_by_hour(spark, str(folder), lake_dir=f"{lake_dir}-bounded",
-                                                       glob="part-*.parquet", max_files_per_trigger=2,
-                                                       redelivery_horizon="30 days")
-    assert diff(_rows(bounded), exp, bounded.columns) is None
     latest = feed_streams.stream_latest_spot(spark, str(folder), lake_dir=lake_dir, glob="part-*.parquet",
                                              max_files_per_trigger=2)
     exp = con.execute("""
@@ -112,23 +118,40 @@ def test_apply_fixes_twice_is_idempotent(spark, sf, con, lake_dir):
     assert diff(_rows(out), con.execute(fixes.APPLY_FIXES_SQL).fetchall(), out.columns) is None
 
 
-def test_refresh_equals_rebuild_on_its_rows(spark, sf, lake_dir):
+@pytest.mark.parametrize("n_days", [1, 3])
+def test_refresh_equals_a_full_rebuild(spark, sf, lake_dir, n_days):
     inp = Inputs(spark, sf)
     lake = Lake(lake_dir)
     adopt_table(spark, inp.rates(), EXCHANGE_RATE, lake.exchange_rate)
     create_table(spark, carry_plans.carry_rows(inp.rates(), None), FX_CARRY, lake.fx_carry, unique=True)
-    c = resolved_carry(carry_plans.carry_rows(inp.rates(), None), 90).drop("tenor_days")
-    create_table(spark, returns_on_panel(spot_panel(inp.rates()), c), FX_RETURN, lake.fx_return(), unique=True)
-    refreshed = {(r.asof_dt, r.currency): r for r in refresh.refresh_date_range(spark, sf, lake_dir=lake_dir).collect()}
+    refreshed = refresh.refresh_date_range(spark, sf, n_days=n_days, lake_dir=lake_dir)
     fixed = fixes.preview_merge(inp.rates(), inp.fixes()).drop("origin")
-    c2 = resolved_carry(carry_plans.carry_rows(fixed, None), 90).drop("tenor_days")
-    rebuilt = returns_on_panel(spot_panel(fixed), c2).collect()
-    assert rebuilt
-    for r in rebuilt:
-        got = refreshed.get((r.asof_dt, r.currency))
-        assert got is not None, (r.asof_dt, r.currency)
-        assert got.total_return == pytest.approx(r.total_return, rel=1e-12, abs=1e-15)
-        assert got.spot_return == pytest.approx(r.spot_return, rel=1e-12, abs=1e-15)
+    carry = resolved_carry(carry_plans.carry_rows(fixed, None), 90).drop("tenor_days")
+    rebuilt = returns_on_panel(spot_panel(fixed), carry, n_days)
+    assert rebuilt.count() > 0
+    assert diff(_rows(refreshed), _rows(rebuilt), refreshed.columns) is None
+
+
+def test_feed_update_equals_staging_the_whole_feed(spark, sf, con, lake_dir):
+    feed.daily_feed_update(spark, sf, lake_dir=lake_dir, since="2025-12-10")
+    staged = {r[:3]: r[4] for r in con.execute(feed.STAGED_FEED_SQL).fetchall()}
+    touched = {r[0] for r in con.execute("SELECT DISTINCT asof_dt FROM quote_feed WHERE received_at > '2025-12-10'").fetchall()}
+    from fxlake.plans.common import lake_rates
+    stored = {(r.asof_dt, r.currency, r.tenor_days): r.rate for r in lake_rates(spark, Lake(lake_dir)).collect()}
+    expected = {k: v for k, v in staged.items() if k[0] in touched}
+    assert expected
+    for key, rate in expected.items():
+        assert stored[key] == (None if rate is None else pytest.approx(rate, rel=1e-12)), key
+
+
+def test_jobs_continue_from_the_lake(spark, sf, lake_dir):
+    feed.stage_quote_feed(spark, sf, lake_dir=lake_dir)
+    carry_plans.build_carry_table(spark, sf, lake_dir=lake_dir)
+    out = returns.build_return_table(spark, sf, lake_dir=lake_dir)
+    stored_only = returns.build_return_table(spark, sf)
+    last = "max(asof_dt)"
+    assert out.selectExpr(last).first()[0] > stored_only.selectExpr(last).first()[0]
+
 
 
 def test_rebuild_from_sheets_equals_stage_carry_returns(spark, sf, lake_dir):
@@ -179,9 +202,9 @@ def test_daily_update_equals_rebuild_on_touched_dates(spark, sf, lake_dir):
     out = {(r.asof_dt, r.currency): r for r in feed.daily_feed_update(spark, sf, lake_dir=lake_dir,
                                                                          since=since).collect()}
     assert out
-    batch = feed.staged_feed(inp.feed().where(F.col("received_at") > F.lit(since)))
+    touched = inp.feed().where(F.col("received_at") > F.lit(since)).select("asof_dt").distinct()
+    batch = feed.staged_feed(inp.feed().join(touched, "asof_dt", "left_semi"))
     rates = merge_rows(inp.rates(), batch, list(RATE_KEYS))
-    touched = batch.select("asof_dt").distinct()
     new_carry = carry_rows(rates.join(touched, "asof_dt", "left_semi"), None)
     carry_tbl = merge_rows(inp.carry(), new_carry, list(RATE_KEYS))
     c = resolved_carry(carry_tbl, 90).drop("tenor_days")

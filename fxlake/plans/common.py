@@ -42,6 +42,12 @@ class Lake:
         """One return table per tenor and horizon, so horizons never overwrite each other."""
         return f"{self.root}/fx_return/{tenor}_{n_days}d"
 
+    def processed(self, name: str) -> str:
+        return f"{self.root}/processed/{name}"
+
+    def features(self, name: str) -> str:
+        return f"{self.root}/features/{name}"
+
     def quarantine(self, name: str) -> str:
         return f"{self.root}/quarantine/{name}"
 

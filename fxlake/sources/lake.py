@@ -260,6 +260,14 @@ def replace_dates(spark: SparkSession, rows: DataFrame, spec: TableSpec, path: s
     _replace_partitions(spark, kept.unionByName(new), spec, path)
 
 
+def rebuild_table(spark: SparkSession, rows: DataFrame, spec: TableSpec, path: str) -> None:
+    """Write a table with one row per key anew; rows of an earlier build go, within the limit of ``replace_dates``."""
+    if table_exists(spark, path):
+        replace_dates(spark, rows, spec, path, read_table(spark, spec, path))
+    else:
+        _first_write(spark, prepare_batch(rows, spec, unique=True), spec, path)
+
+
 def create_table(spark: SparkSession, batch: DataFrame, spec: TableSpec, path: str,
                  keys: Sequence[str] | None = None, order_by: Sequence[str] | None = None,
                  unique: bool = False) -> None:

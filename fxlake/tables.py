@@ -106,6 +106,22 @@ EXCHANGE_RATE = TableSpec("exchange_rate", EXCHANGE_RATE_SCHEMA, RATE_KEYS)
 FX_CARRY = TableSpec("fx_carry", FX_CARRY_SCHEMA, CARRY_KEYS)
 FX_RETURN = TableSpec("fx_return", FX_RETURN_SCHEMA, RETURN_KEYS)
 
+# One usable rate per key with its source date, short gaps bridged.
+CLEAN_RATES = TableSpec("clean_rates", T.StructType([*EXCHANGE_RATE_SCHEMA.fields, T.StructField("source_dt", T.DateType())]),
+                        RATE_KEYS)
+SIGNALS_SCHEMA = T.StructType(
+    [
+        T.StructField("asof_dt", T.DateType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("signal", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("n_ccy", T.LongType()),
+        T.StructField("zscore", T.DoubleType()),
+    ]
+)
+# Research features per date, currency and signal.
+SIGNALS = TableSpec("signals", SIGNALS_SCHEMA, ("asof_dt", "currency", "signal"))
+
 FEED_QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("quote_id", T.LongType()),

@@ -20,6 +20,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxlake.llm.joins import narrow_side
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _VERDICT = "verdict="
 
@@ -90,7 +92,9 @@ def judge_urls(pages: DataFrame, rules: list[Rule], default: str = "allow", id_c
     parsed = parsed.select("*", fitting_rule(F.col("host"), F.col("path"), rules).alias("given"),
                            url_tokens(F.col("host"), F.col("path")).alias("tokens"))
     decided = parsed.where(F.col("given").isNotNull()).select("tokens", "given.verdict")
-    mined = match_rules(parsed.where(F.col("given").isNull()).select("tokens").distinct(), mine_rules(decided))
+    token_sets = parsed.where(F.col("given").isNull()).select("tokens").distinct()
+    # One token set may stand for a third of all urls, so those stay where they are.
+    mined = narrow_side(match_rules(token_sets, mine_rules(decided)))
     return (parsed.join(mined.withColumnRenamed("verdict", "learned"), "tokens", "left")
             .select("id", "host", "path", F.col("given.rule").alias("rule"),
                     F.coalesce("given.verdict", "learned", F.lit(default)).alias("verdict")))

@@ -183,6 +183,17 @@ QUOTE_COUNTS_SCHEMA = T.StructType(
 QUOTE_COUNTS = TableSpec("quote_counts_by_hour", QUOTE_COUNTS_SCHEMA, ("window_start", "currency"),
                          partition_from="window_start")
 
+FEED_ARRIVALS_SCHEMA = T.StructType(
+    [
+        T.StructField("quote_id", T.LongType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("tenor", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+)
+# Every record that has arrived, once, so that re-deliveries are not counted again.
+FEED_ARRIVALS = TableSpec("feed_arrivals", FEED_ARRIVALS_SCHEMA, ("quote_id",), partition_from="received_at")
+
 # The winning feed record per (asof_dt, currency, tenor), kept so that later
 # arrivals can be compared with the current winner.
 FEED_LATEST = TableSpec("feed_latest", FEED_LATEST_SCHEMA, ("asof_dt", "currency", "tenor"))

@@ -19,8 +19,6 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else v
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
@@ -45,14 +43,17 @@ def _close(a, b, rel=1e-9, abs_=1e-12) -> bool:
         a, b = float(a), float(b)
         if math.isinf(a) or math.isinf(b):
             return a == b
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
         return abs(a - b) <= max(abs_, rel * max(abs(a), abs(b)))
     return a == b
 
 
-def diff(spark_rows, duck_rows, columns) -> str | None:
+def diff(spark_rows, duck_rows, columns, keeps_nan: bool = False) -> str | None:
     """None when the two row multisets agree up to float tolerance, else a description."""
     a = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_sort_key)
-    b = sorted((tuple(_norm(v) for v in r) for r in duck_rows), key=_sort_key)
+    # Unless a job returns rows as they are stored, its NaN must have become NULL.
+    b = sorted((tuple(None if v != v and not keeps_nan else _norm(v) for v in r) for r in duck_rows), key=_sort_key)
     if len(a) != len(b):
         return f"row counts differ: spark {len(a)} vs duckdb {len(b)}"
     for ra, rb in zip(a, b):

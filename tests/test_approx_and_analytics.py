@@ -138,8 +138,8 @@ def test_forecast_scores_only_held_out_dates(spark, sf, daily):
     err = np.array([r.predicted_return - r.next_return for r in pred])
     naive = np.array([r.next_return for r in pred])
     assert np.isfinite(err).all()
-    # Held-out accuracy: no worse than twice the error of always predicting zero.
-    assert float(np.mean(err ** 2)) <= 2.0 * float(np.mean(naive ** 2))
+    # Held-out accuracy: daily returns are nearly unpredictable, so at most 1 % worse than always predicting zero.
+    assert float(np.mean(err ** 2)) <= 1.01 * float(np.mean(naive ** 2))
 
 
 def test_index_levels_compound_daily_returns(spark, sf, daily):

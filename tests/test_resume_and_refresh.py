@@ -81,7 +81,7 @@ def test_stream_staging_survives_restart(spark, con, feed_parts, lake_dir, tmp_p
     assert diff(_rows(out), con.execute(feed.STAGED_FEED_SQL).fetchall(), out.columns) is None
     q = feed_streams.stream_feed_quarantine(spark, str(landing), lake_dir=lake_dir, glob="part-*.parquet",
                                             max_files_per_trigger=1)
-    assert diff(_rows(q), con.execute(feed.FEED_QUARANTINE_SQL).fetchall(), q.columns) is None
+    assert diff(_rows(q), con.execute(feed.FEED_QUARANTINE_SQL).fetchall(), q.columns, keeps_nan=True) is None
 
 
 def test_stream_aggregates_equal_batch(spark, con, feed_parts, lake_dir):
@@ -109,13 +109,13 @@ def test_staging_rerun_leaves_store_unchanged(spark, sf, lake_dir):
     from fxlake.plans.common import lake_rates
     once = _rows(lake_rates(spark, lake))
     sheets.stage_exchange_rates(spark, sf, lake_dir=lake_dir)
-    assert diff(_rows(lake_rates(spark, lake)), once, EXCHANGE_RATE.columns) is None
+    assert diff(_rows(lake_rates(spark, lake)), once, EXCHANGE_RATE.columns, keeps_nan=True) is None
 
 
 def test_apply_fixes_twice_is_idempotent(spark, sf, con, lake_dir):
     fixes.apply_rate_fixes(spark, sf, lake_dir=lake_dir)
     out = fixes.apply_rate_fixes(spark, sf, lake_dir=lake_dir)
-    assert diff(_rows(out), con.execute(fixes.APPLY_FIXES_SQL).fetchall(), out.columns) is None
+    assert diff(_rows(out), con.execute(fixes.APPLY_FIXES_SQL).fetchall(), out.columns, keeps_nan=True) is None
 
 
 @pytest.mark.parametrize("n_days", [1, 3])

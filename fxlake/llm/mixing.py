@@ -143,13 +143,17 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, volu
             .select("id", "size", "source_size", "target", (F.col("whole") + F.col("more").cast("int")).alias("copies")))
 
 
-def take_mixture(documents: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def take_mixture(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                 **options) -> DataFrame:
     """The documents themselves, each as often as the mix takes it, with the same columns.
 
-    Rows that share an id are taken equally often.
+    Rows that share an id are taken equally often.  A row without an id is
+    known by its text and source instead.
     """
-    copies = (mix_sources(documents, id_col=id_col, **options).groupBy("id")
+    known = F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col, source_col))
+    copies = (mix_sources(documents.withColumn(id_col, known), id_col=id_col, text_col=text_col, source_col=source_col,
+                          **options).groupBy("id")
               .agg(F.max("copies").alias("copies")).where(F.col("copies") > 0))
-    packed = documents.select(F.col(id_col).alias("id"), F.struct(*documents.columns).alias("document"))
+    packed = documents.select(known.alias("id"), F.struct(*documents.columns).alias("document"))
     return (packed.join(copies, "id").select("document", F.explode(F.sequence(F.lit(1), "copies")))
             .select("document.*"))

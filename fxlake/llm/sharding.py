@@ -127,5 +127,5 @@ def shard_documents(documents: DataFrame, n_shards: int = 16, id_col: str = "doc
     nth = F.row_number().over(Window.partitionBy("id").orderBy("id")) - 1
     names = [c for c in documents.columns if c not in ("shard", "slot")]
     packed = documents.select(F.col(id_col).alias("id"), F.struct(*names).alias("document")).withColumn("nth", nth)
-    return packed.join(by_id, "id").select("document.*", F.get("places", "nth").alias("place")) \
+    return packed.join(by_id, packed["id"].eqNullSafe(by_id["id"])).select("document.*", F.get("places", "nth").alias("place")) \
         .select(*[F.col(c) for c in names], "place.shard", "place.slot")

@@ -50,3 +50,13 @@ def test_shards_are_even_and_keep_copies_together(spark):
         homes[len({r.shard for r in out if r.text == f"pair {pair}"})] += 1
     assert homes[1] >= 50
     assert shard_documents(spark.createDataFrame([], "doc_id long, text string"), 8).count() == 0
+
+
+def test_documents_without_an_id_stay(spark):
+    rows = [(None if i % 10 == 0 else i, f"text {i}", "a") for i in range(100)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = take_mixture(documents, volume=2.0)
+    assert Counter(r.text for r in mixed.collect()) == {text: 2 for _, text, _ in rows}
+    sharded = shard_documents(documents, 8).collect()
+    assert sorted(r.text for r in sharded) == sorted(text for _, text, _ in rows)
+    assert len({(r.shard, r.slot) for r in sharded}) == len(rows)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import string
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.llm import (decontaminate, exact_dedup, jaccard_join, language, mixing, passages, personal_data,
+from fxlake.llm import (decontaminate, exact_dedup, jaccard_join, language, manifest, mixing, passages, personal_data,
                         quality, sharding, url_filter)
 from fxlake.tables import source_path
 
@@ -113,3 +114,18 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     return (personal_data.find_personal_data(table(spark, source_dir, "documents"))
             .select(F.col("id").alias("doc_id"), *counts, F.sha2(_written("base"), 256).alias("base_sha256"),
                     _written("spans").alias("spans")))
+
+
+def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A digest and proof for every document, and whether it still verifies once some texts have lost their capitals."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.when(_fold(3) == 0, manifest.row_digest(*[F.col(c) for c in fields[:-1]], lowered))
+    rows = (table(spark, source_dir, "documents")
+            .select("doc_id", "lang", manifest.row_digest(*map(F.col, fields)).alias("leaf"), changed.alias("changed")))
+    proven = (manifest.with_proofs(rows, "lang", ["doc_id"], "leaf")
+              .withColumn("now", F.coalesce("changed", "leaf")).withColumn("folded_root", manifest.folded("now")))
+    return proven.select(
+        "doc_id", *[F.lower(F.hex(c)).alias(c) for c in ("leaf", "subroot", "root")],
+        F.lower(F.hex(manifest.proof_digest())).alias("proof_sha256"), F.lower(F.hex("folded_root")).alias("folded_root"),
+        (F.col("folded_root") == F.col("root")).alias("verified"))

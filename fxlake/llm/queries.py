@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlake.llm import (decontaminate, exact_dedup, jaccard_join, language, manifest, mixing, passages, personal_data,
-                        quality, sharding, url_filter)
+                        quality, sharding, turn_trie, url_filter)
 from fxlake.tables import source_path
 
 N_SHARDS = 16
@@ -129,3 +129,15 @@ def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", *[F.lower(F.hex(c)).alias(c) for c in ("leaf", "subroot", "root")],
         F.lower(F.hex(manifest.proof_digest())).alias("proof_sha256"), F.lower(F.hex("folded_root")).alias("folded_root"),
         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def shared_beginnings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The prefix trie of conversations that take up to three opening turns from the first of their twenty."""
+    own = turn_trie.turn_sequences(table(spark, source_dir, "conversations")).checkpoint()
+    first = F.col("conv_id") - F.col("conv_id") % 20
+    openings = own.where(F.col("conv_id") == first).select(F.col("conv_id").alias("base"), F.slice("turns", 1, 3).alias("opening"))
+    taken = (F.crc32(F.col("conv_id").cast("string").cast("binary")) % 4).cast("int")
+    opening = F.coalesce(F.slice("opening", F.lit(1), taken), F.slice("turns", 1, 0))
+    rebuilt = own.join(openings, first == F.col("base"), "left").select(
+        "conv_id", F.concat(opening, F.slice("turns", taken + 1, F.size("turns"))).alias("turns"))
+    return turn_trie.prefix_trie(rebuilt)

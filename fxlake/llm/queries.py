@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.llm import (decontaminate, exact_dedup, jaccard_join, language, manifest, mixing, passages, personal_data,
+from fxlake.llm import (class_model, decontaminate, exact_dedup, jaccard_join, language, manifest, mixing, passages, personal_data,
                         quality, sharding, turn_trie, url_filter)
 from fxlake.tables import source_path
 
@@ -141,3 +141,10 @@ def shared_beginnings(spark: SparkSession, source_dir: str) -> DataFrame:
     rebuilt = own.join(openings, first == F.col("base"), "left").select(
         "conv_id", F.concat(opening, F.slice("turns", taken + 1, F.size("turns"))).alias("turns"))
     return turn_trie.prefix_trie(rebuilt)
+
+
+def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How probable a class-based language model finds every document, learned from six sevenths of them."""
+    scored = class_model.score_texts(table(spark, source_dir, "documents"), _fold(7) == 2)
+    return (scored.withColumnRenamed("id", "doc_id")
+            .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))))

@@ -169,9 +169,9 @@ def returns_from_quotes(quotes: DataFrame, n_days: int = 1, tenor: str = "3M") -
     return returns_on_panel(spot, carry, n_days, tenor)
 
 
-def returns_wide_panel(spark: SparkSession, source_dir: str, ccys: Sequence[str] | None = ("EUR", "JPY"),
+def returns_wide_panel(spark: SparkSession, source_dir: str, ccys: Sequence[str] | None = None,
                        n_days: int = 1, tenor: str = "3M") -> DataFrame:
-    """Daily total returns, one column per currency (sorted) and one row per date."""
+    """Daily total returns, one column per currency (sorted; all by default) and one row per date."""
     inp = Inputs(spark, source_dir)
     rows = returns_from_store(inp.rates(), inp.carry(), n_days, tenor)
     if ccys is not None:
@@ -183,6 +183,11 @@ def returns_wide_panel(spark: SparkSession, source_dir: str, ccys: Sequence[str]
     return rows.groupBy("asof_dt").pivot("currency", values).agg(F.first("total_return")).orderBy("asof_dt")
 
 
+def euro_yen_returns_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily total returns of the two most traded currencies side by side."""
+    return returns_wide_panel(spark, source_dir, ccys=["EUR", "JPY"])
+
+
 # DuckDB statements of the return jobs, used by the tests as independent checks.
 DAILY_RETURNS_SQL = sql.daily_returns_sql(1) + """
 SELECT asof_dt, currency, spot_return, carry_return, total_return, year FROM ret"""

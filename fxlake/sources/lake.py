@@ -9,10 +9,10 @@ overwrite.  Other partitions are never rewritten.
 
 The merged partitions are first written as a whole beside the table, in
 ``<table>.commits``, and then replace the old ones.  If a run stops in between,
-that copy stays, and the next read or write of the table completes the
-replacement.  A table counts as existing only after its first write finished,
-so an interrupted first write is simply done again.  Run one job per table at a
-time.
+that copy stays: readers take its partitions from there and write nothing, and
+the next job that writes the table completes the replacement.  A table counts
+as existing only after its first write finished, so an interrupted first write
+is simply done again.  Run one writing job per table at a time.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from fxlake.tables import TableSpec
 
 _MAX_RECORDS_PER_FILE = 5_000_000
 _COMPLETE = "_COMPLETE"
+_READY = "_READY"
 _APPLIED = "_APPLIED"
 
 
@@ -90,8 +91,11 @@ def read_table(spark: SparkSession, spec: TableSpec, path: str, start=None, end=
     With ``start``/``end`` only the partitions covering those dates are read
     and rows outside them are filtered out.
     """
-    complete_replacements(spark, spec, path)
-    df = spark.read.schema(storage_schema(spec)).parquet(path)
+    df = read_table_storage(spark, spec, path)
+    for copy in _unfinished(spark, path):
+        new = spark.read.schema(storage_schema(spec)).parquet(f"{copy}/rows")
+        replaced = _in_partitions(new.select(*spec.partition_cols).unionByName(_emptied(spark, spec, copy)), spec)
+        df = df.where(~F.coalesce(replaced, F.lit(False))).unionByName(new)
     if start is not None or end is not None:
         df = df.where(partition_range(spec, start, end))
         if start is not None:
@@ -213,24 +217,49 @@ def _first_write(spark: SparkSession, df: DataFrame, spec: TableSpec, path: str)
     _mark(spark, f"{path}/{_COMPLETE}")
 
 
+def _partition_schema(spec: TableSpec) -> T.StructType:
+    return T.StructType([T.StructField(c, T.IntegerType()) for c in spec.partition_cols])
+
+
+def _emptied(spark: SparkSession, spec: TableSpec, copy: str) -> DataFrame:
+    """The partitions of which a replacement leaves nothing."""
+    if path_exists(spark, f"{copy}/emptied"):
+        return spark.read.schema(_partition_schema(spec)).parquet(f"{copy}/emptied")
+    return spark.createDataFrame([], _partition_schema(spec))
+
+
+def _unfinished(spark: SparkSession, path: str) -> list[str]:
+    """Complete copies of partitions that a stopped run has not moved into the table."""
+    fs, folder = _fs_path(spark, f"{path}.commits")
+    copies = sorted(s.getPath().toString() for s in fs.listStatus(folder)) if fs.exists(folder) else []
+    return [c for c in copies if path_exists(spark, f"{c}/{_READY}") and not path_exists(spark, f"{c}/{_APPLIED}")]
+
+
 def _apply(spark: SparkSession, spec: TableSpec, path: str, copy: str) -> None:
-    _write_partitions(spark.read.schema(storage_schema(spec)).parquet(copy), spec, path)
+    _write_partitions(spark.read.schema(storage_schema(spec)).parquet(f"{copy}/rows"), spec, path)
+    held = T.StructType([f for f in spec.schema.fields if f.name not in spec.partition_cols])
+    for part in _emptied(spark, spec, copy).collect():  # a few months
+        names = [f"{c}={'__HIVE_DEFAULT_PARTITION__' if part[c] is None else part[c]}" for c in spec.partition_cols]
+        spark.createDataFrame([], held).write.mode("overwrite").parquet("/".join([path, *names]))
     _mark(spark, f"{copy}/{_APPLIED}")
 
 
 def complete_replacements(spark: SparkSession, spec: TableSpec, path: str) -> None:
-    """Finish what a stopped run left: apply its complete copies of partitions that are not marked as applied."""
-    fs, folder = _fs_path(spark, f"{path}.commits")
-    if fs.exists(folder):
-        for copy in sorted(s.getPath().toString() for s in fs.listStatus(folder)):
-            if path_exists(spark, f"{copy}/_SUCCESS") and not path_exists(spark, f"{copy}/{_APPLIED}"):
-                _apply(spark, spec, path, copy)
+    """Finish what a stopped run left.  For jobs that write the table."""
+    for copy in _unfinished(spark, path):
+        _apply(spark, spec, path, copy)
 
 
-def _replace_partitions(spark: SparkSession, merged: DataFrame, spec: TableSpec, path: str) -> None:
-    """Replace the partitions that ``merged`` holds with its rows."""
+def _replace_partitions(spark: SparkSession, merged: DataFrame, spec: TableSpec, path: str,
+                        touched: DataFrame | None = None) -> None:
+    """Replace the partitions that ``merged`` holds with its rows, and empty those of ``touched`` that it lacks."""
     copy = f"{path}.commits/{uuid.uuid4().hex}"
-    merged.write.parquet(copy)
+    merged.write.parquet(f"{copy}/rows")
+    if touched is not None:
+        parts = list(spec.partition_cols)
+        left = spark.read.schema(storage_schema(spec)).parquet(f"{copy}/rows").select(*parts)
+        touched.select(*parts).distinct().exceptAll(left.distinct()).coalesce(1).write.parquet(f"{copy}/emptied")
+    _mark(spark, f"{copy}/{_READY}")
     _apply(spark, spec, path, copy)
     remove_own_folder(spark, copy)
 
@@ -246,10 +275,7 @@ def _in_partitions(rows: DataFrame, spec: TableSpec) -> F.Column:
 
 def replace_dates(spark: SparkSession, rows: DataFrame, spec: TableSpec, path: str, dates: DataFrame,
                   ccys: Sequence[str] | None = None) -> None:
-    """Make ``rows`` the only ones stored for ``dates`` (``asof_dt``) and the currencies given.
-
-    A month of which nothing would remain keeps its old rows.
-    """
+    """Make ``rows`` the only ones stored for ``dates`` (``asof_dt``) and the currencies given."""
     complete_replacements(spark, spec, path)
     new = _with_partition(rows.select(*spec.columns), spec).checkpoint()
     dated = _with_partition(dates.select("asof_dt").distinct(), spec)
@@ -257,11 +283,11 @@ def replace_dates(spark: SparkSession, rows: DataFrame, spec: TableSpec, path: s
     listed = F.broadcast(dated.select("asof_dt", F.lit(True).alias("_listed")))
     replaced = F.col("_listed").isNotNull() & (F.col("currency").isin(list(ccys)) if ccys else F.lit(True))
     kept = stored.join(listed, "asof_dt", "left").where(~replaced).select(*new.columns)
-    _replace_partitions(spark, kept.unionByName(new), spec, path)
+    _replace_partitions(spark, kept.unionByName(new), spec, path, stored)
 
 
 def rebuild_table(spark: SparkSession, rows: DataFrame, spec: TableSpec, path: str) -> None:
-    """Write a table with one row per key anew; rows of an earlier build go, within the limit of ``replace_dates``."""
+    """Write a table with one row per key anew; rows of an earlier build go."""
     if table_exists(spark, path):
         replace_dates(spark, rows, spec, path, read_table(spark, spec, path))
     else:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from fxlake.plans import carry as carry_plans
 from fxlake.plans import feed, fixes, refresh, returns, sheets
 from fxlake.plans.common import Inputs, Lake, lake_returns
 from fxlake.plans.returns import returns_on_panel
-from fxlake.sources.lake import adopt_table, create_table, upsert
+from fxlake.sources import lake as lake_tables
+from fxlake.sources.lake import adopt_table, create_table, read_table, replace_dates, upsert
 from fxlake.sources.store import resolved_carry, spot_panel
 from fxlake.streaming import feed_streams
 from fxlake.tables import EXCHANGE_RATE, FX_CARRY, FX_RETURN
@@ -55,13 +58,13 @@ def test_backfill_resumes_and_ends_equal_to_one_shot(spark, sf, con, lake_dir, m
 def feed_parts(spark, sf, tmp_path_factory):
     """The feed split into arrival-ordered files, as a vendor would deliver it."""
     folder = tmp_path_factory.mktemp("feed_parts")
-    f = Inputs(spark, sf).feed().orderBy("received_at", "quote_id").toPandas()
+    f = Inputs(spark, sf).feed().orderBy("received_at", "quote_id").toArrow()  # keeps NaN apart from null
     chunks = 5
     size = (len(f) + chunks - 1) // chunks
     paths = []
     for i in range(chunks):
         p = folder / f"part-{i:03d}.parquet"
-        f.iloc[i * size:(i + 1) * size].to_parquet(p, index=False, coerce_timestamps="us")
+        pq.write_table(f.slice(i * size, size), p, coerce_timestamps="us")
         paths.append(p)
     return folder, paths
 
@@ -132,6 +135,42 @@ def test_refresh_equals_a_full_rebuild(spark, sf, lake_dir, n_days):
     assert diff(_rows(refreshed), _rows(rebuilt), refreshed.columns) is None
 
 
+def test_a_month_without_returns_left_is_emptied(spark, lake_dir):
+    path = f"{lake_dir}/returns"
+    rows = spark.createDataFrame([(date(2024, m, d), c, 0.1, 0.1, 0.2, 2024) for m in (1, 2, 3) for d in (1, 2) for c in ("EUR", "JPY")],
+                                 FX_RETURN.schema)
+    create_table(spark, rows, FX_RETURN, path)
+    gone = rows.where("month(asof_dt) = 2")
+    replace_dates(spark, rows.limit(0), FX_RETURN, path, gone, ["EUR"])
+    assert read_table(spark, FX_RETURN, path).where("month(asof_dt) = 2").count() == 2
+    replace_dates(spark, rows.limit(0), FX_RETURN, path, gone)
+    assert {r.asof_dt.month for r in read_table(spark, FX_RETURN, path).collect()} == {1, 3}
+    replace_dates(spark, gone, FX_RETURN, path, gone)
+    assert diff(_rows(read_table(spark, FX_RETURN, path)), _rows(rows), FX_RETURN.columns) is None
+
+
+def test_readers_use_an_unfinished_replacement_and_write_nothing(spark, lake_dir, monkeypatch):
+    path = f"{lake_dir}/returns"
+    rows = spark.createDataFrame([(date(2024, m, 1), "EUR", 0.1, 0.1, 0.2, 2024) for m in (1, 2, 3)], FX_RETURN.schema)
+    create_table(spark, rows, FX_RETURN, path)
+
+    def stopped(*args):
+        raise OSError("the executor is gone")
+
+    changed = rows.where("month(asof_dt) = 1").withColumn("spot_return", F.lit(0.5))
+    with monkeypatch.context() as patched:
+        patched.setattr(lake_tables, "_apply", stopped)
+        with pytest.raises(OSError):
+            replace_dates(spark, changed, FX_RETURN, path, rows.where("month(asof_dt) < 3"))
+    expected = [(date(2024, 1, 1), 0.5), (date(2024, 3, 1), 0.1)]
+    folder = lake_dir.removeprefix("file:")
+    before = {os.path.join(d, f) for d, _, files in os.walk(folder) for f in files}
+    assert sorted((r.asof_dt, r.spot_return) for r in read_table(spark, FX_RETURN, path).collect()) == expected
+    assert before and before == {os.path.join(d, f) for d, _, files in os.walk(folder) for f in files}
+    upsert(spark, rows.where("month(asof_dt) = 3"), FX_RETURN, path)
+    assert sorted((r.asof_dt, r.spot_return) for r in read_table(spark, FX_RETURN, path).collect()) == expected
+
+
 def test_feed_update_equals_staging_the_whole_feed(spark, sf, con, lake_dir):
     feed.daily_feed_update(spark, sf, lake_dir=lake_dir, since="2025-12-10")
     staged = {r[:3]: r[4] for r in con.execute(feed.STAGED_FEED_SQL).fetchall()}

@@ -86,13 +86,18 @@ def match_rules(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
 
 def judge_urls(pages: DataFrame, rules: list[Rule], default: str = "allow", id_col: str = "page_id",
                url_col: str = "url") -> DataFrame:
-    """Per row: ``id``, ``host``, ``path``, the given ``rule`` that decided (or null) and the ``verdict``."""
+    """Per row: ``id``, ``host``, ``path``, the given ``rule`` that decided (or null) and the ``verdict``.
+
+    Where no given rule fits any url there is nothing to learn from, and all get the default.
+    """
     host, path = host_and_path(F.col(url_col))
     parsed = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
     parsed = parsed.select("*", fitting_rule(F.col("host"), F.col("path"), rules).alias("given"),
                            url_tokens(F.col("host"), F.col("path")).alias("tokens"))
     decided = parsed.where(F.col("given").isNotNull()).select("tokens", "given.verdict")
     token_sets = parsed.where(F.col("given").isNull()).select("tokens").distinct()
+    if decided.isEmpty():
+        return parsed.select("id", "host", "path", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
     # One token set may stand for a third of all urls, so those stay where they are.
     mined = narrow_side(match_rules(token_sets, mine_rules(decided)))
     return (parsed.join(mined.withColumnRenamed("verdict", "learned"), "tokens", "left")

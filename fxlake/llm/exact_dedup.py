@@ -2,8 +2,9 @@
 
 The index is a table bucketed and sorted by digest, with the document that
 stands for each text.  A batch is first reduced to one row per digest and then
-anti-joined with the index bucket by bucket, without shuffling the index; what
-is new is appended.  A batch that was interrupted can simply be run again.
+anti-joined with the index bucket by bucket, without shuffling the index, and
+what is new is appended.  The index then tells which document stays for each
+text.  A batch that was interrupted can simply be run again.
 
 Texts are equal when they agree after all whitespace (space, tab, line feed,
 vertical tab, form feed, carriage return) is deleted.  A null text counts as
@@ -55,11 +56,8 @@ def deduplicate(documents: DataFrame, index: DigestIndex, id_col: str = "doc_id"
     groups = (rows.groupBy("digest").agg(F.max(F.struct("length", (-F.col("id")).alias("id"))).alias("best"),
                                          F.count("*").alias("group_size"))
               .select("digest", (-F.col("best.id")).alias("keep_id"), "group_size").checkpoint())
-    known = index.read()
-    fresh = groups.join(known, "digest", "left_anti")
-    stored = groups.drop("keep_id").join(known, "digest").select("digest", "keep_id", "group_size")
-    judged = fresh.union(stored).checkpoint()
-    index.append(groups.join(known, "digest", "left_anti").select("digest", "keep_id"))
+    index.append(groups.join(index.read().hint("merge"), "digest", "left_anti").select("digest", "keep_id"))
+    judged = groups.drop("keep_id").join(index.read().hint("merge"), "digest")
     return (rows.join(judged, "digest")
             .select("id", "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"),
                     F.lower(F.hex("digest")).alias("text_sha256")))

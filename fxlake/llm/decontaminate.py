@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import sys
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,34 +35,48 @@ MAX_BENCHMARK_BYTES = 256 << 20
 
 @dataclass(frozen=True)
 class WindowIndex:
-    """The benchmark's windows: per length the sorted hashes, and per window text the items holding it."""
+    """The benchmark's windows as arrays: per length the sorted hashes, the item of each and where its words stand.
 
-    hashes: dict[int, np.ndarray]
-    items: dict[bytes, set[str]]
+    ``texts`` holds the words of all items, lower-cased and joined by a space.
+    """
+
+    windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+    texts: bytes
+    names: list[str | None]
 
     @classmethod
-    def build(cls, benchmark: list[tuple[object, str]], width: int) -> "WindowIndex":
-        items: dict[bytes, set[str]] = {}
-        hashes: dict[int, list[np.ndarray]] = defaultdict(list)
+    def build(cls, benchmark: Iterable[tuple[object, str]], width: int) -> "WindowIndex":
+        parts, texts, names, held = defaultdict(list), [], [], 0
         for item, text in benchmark:
             found = words(pa.array([text], pa.string()), ALPHANUMERIC)
             size = min(width, len(found.hash))
             if size:
                 first, hashed = grams(found, size)
-                hashes[size].append(hashed)
-                for at in first.tolist():
-                    items.setdefault(found.text(at, at + size), set()).update([str(item)] if item is not None else [])
-        return cls({size: np.unique(np.concatenate(parts)) for size, parts in hashes.items()}, items)
+                ends = np.cumsum(found.end - found.start + 1) + held
+                starts = ends - (found.end - found.start + 1)
+                parts[size].append((hashed, np.full(len(first), len(names), np.int32), starts[first], ends[first + size - 1] - 1))
+                texts.append(found.text(0, len(found.hash)))
+                names.append(None if item is None else str(item))
+                held = int(ends[-1])
+        windows = {}
+        for size, held_parts in parts.items():
+            columns = [np.concatenate(c) for c in zip(*held_parts)]
+            order = np.argsort(columns[0], kind="stable")
+            windows[size] = tuple(c[order] for c in columns)
+        return cls(windows, b" ".join(texts), names)
 
     def hits(self, found: Words) -> list[tuple[int, int, set[str]]]:
         """``(first word, end word, items)`` of every window occurrence in a run of documents."""
         out = []
-        for size, known in self.hashes.items():
+        for size, (known, item, start, end) in self.windows.items():
             first, hashed = grams(found, size)
-            at = np.minimum(np.searchsorted(known, hashed), len(known) - 1)
-            for i in first[known[at] == hashed].tolist():
-                if (items := self.items.get(found.text(i, i + size))) is not None:
-                    out.append((i, i + size, items))
+            low = np.searchsorted(known, hashed)
+            for i in np.flatnonzero(known[np.minimum(low, len(known) - 1)] == hashed).tolist():
+                text = found.text(first[i], first[i] + size)
+                same = [k for k in range(low[i], int(np.searchsorted(known, hashed[i], "right")))
+                        if self.texts[start[k]:end[k]] == text]
+                if same:
+                    out.append((int(first[i]), int(first[i]) + size, {self.names[item[k]] for k in same} - {None}))
         return out
 
 
@@ -71,7 +85,7 @@ def window_index(benchmark: DataFrame, width: int = WIDTH) -> WindowIndex:
     size = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     if size > MAX_BENCHMARK_BYTES:
         raise ValueError(f"the benchmark holds {size} bytes of text; index it in parts of {MAX_BENCHMARK_BYTES}")
-    return WindowIndex.build([(r[0], r[1]) for r in benchmark.select("item_id", "text").toLocalIterator()], width)
+    return WindowIndex.build(benchmark.select("item_id", "text").toLocalIterator(), width)
 
 
 def _marked(found: Words, hits: list[tuple[int, int, set[str]]]) -> np.ndarray:
@@ -124,8 +138,9 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, remove: str = "doc
                   text_col: str = "text") -> DataFrame:
     """The documents without benchmark passages, with the same columns.
 
-    ``remove="documents"`` drops every document that holds a window;
-    ``remove="spans"`` keeps all documents and cuts the windows out of their texts.
+    A passage is ``width`` consecutive words of an item, or a shorter item that makes up a whole document: short
+    items such as "yes" stand in many clean texts.  ``remove="documents"`` drops every document that holds a passage;
+    ``remove="spans"`` keeps all documents and cuts the passages out of their texts.
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
@@ -138,14 +153,15 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, remove: str = "doc
             for first, texts in pieces(batch.column(at)):
                 part = batch.slice(first, len(texts))
                 found = words(texts, ALPHANUMERIC)
-                marked = _marked(found, known.hits(found))
+                counts = found.counts()
+                marked = _marked(found, [h for h in known.hits(found) if h[1] - h[0] in (width, counts[found.row[h[0]]])])
                 hit = np.unique(found.row[marked])
                 if remove == "documents":
                     keep = np.ones(len(texts), dtype=bool)
                     keep[hit] = False
                     part = part.filter(pa.array(keep))
                 elif len(hit):
-                    starts = np.concatenate(([0], np.cumsum(found.counts())))
+                    starts = np.concatenate(([0], np.cumsum(counts)))
                     cut = texts.to_pylist()
                     for row in hit.tolist():
                         cut[row] = _without(found, row, starts[row], marked[starts[row]:starts[row + 1]])

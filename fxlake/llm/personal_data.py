@@ -34,7 +34,8 @@ KINDS = PATTERN_KINDS + MODEL_KINDS
 
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]*\Z")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# a match begins where its digits do, so a long run of digits is read once
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -143,16 +144,6 @@ def word_shapes(found) -> np.ndarray:
     return np.stack([classes, step(length), step(counts[_DIGIT]), step(changes), before, after], axis=1)
 
 
-def _sequences(row: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Cut the words of each row into runs of at most ``most``: first word and length of each."""
-    new = np.flatnonzero(np.diff(row, prepend=-1))
-    size = np.diff(np.append(new, len(row)))
-    parts = -(-size // most)
-    nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    start = np.repeat(new, parts) + nth * most
-    return start, np.minimum(most, np.repeat(new + size, parts) - start)
-
-
 class ShapeField:
     """Linear-chain conditional random field with states 0 (nothing) and one per kind."""
 
@@ -186,12 +177,25 @@ class ShapeField:
             self.moves += rate * (moves / len(sentences) - decay * self.moves)
             self.features = [w + rate * (g / len(sentences) - decay * w) for w, g in zip(self.features, features)]
 
-    def decode(self, shapes: np.ndarray, row: np.ndarray, most: int = 128) -> np.ndarray:
-        """The best state of every word: Viterbi over all sequences at once."""
-        start, length = _sequences(row, most)
+    def decode(self, shapes: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """The best state of every word: Viterbi over all sequences at once.
+
+        A word whose own score for "nothing" outweighs any neighbours has that state on every best path, so the paths
+        are followed only between such words, whatever the length of a text.
+        """
+        score, states = self.emissions(shapes), np.zeros(len(row), np.int64)
+        open_words = score[:, 0] - score[:, 1:].max(axis=1) <= 2 * (self.moves.max() - self.moves.min())
+        beside = row[1:] == row[:-1]
+        followed = open_words.copy()
+        followed[1:] |= open_words[:-1] & beside
+        followed[:-1] |= open_words[1:] & beside
+        at = np.flatnonzero(followed)
+        if not len(at):
+            return states
+        start = at[np.append(True, (np.diff(at) > 1) | (np.diff(row[at]) != 0))]
+        length = np.diff(np.append(np.searchsorted(at, start), len(at)))
         order = np.argsort(-length, kind="stable")
         start, length = start[order], length[order]
-        score, states = self.emissions(shapes), np.zeros(len(row), np.int64)
         best, came = score[start], []
         alive = len(start)
         for t in range(1, int(length.max(initial=0))):

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fxlake.llm import language, quality
+from fxlake.llm import language, personal_data, quality
 from fxlake.llm.decontaminate import contamination, decontaminate
 from fxlake.llm.personal_data import find_personal_data
+from fxlake.llm.textarrays import SPACED, words
 from fxlake.llm.url_filter import Rule, judge_urls
 
 
@@ -36,9 +39,9 @@ def test_benchmark_windows_are_found_and_removed(spark):
     bench = spark.createDataFrame([(10, item), (2, "short item"), (3, ""), (None, None)], "item_id long, text string")
     got = {r.id: (r.n_words, r.n_hit, r["items"]) for r in contamination(docs, bench).collect()}
     assert got == {1: (13, 11, ["10"]), 2: (9, 0, []), 3: (0, 0, []), 4: (0, 0, []), 5: (2, 2, ["2"]), 6: (4, 2, ["2"])}
-    assert sorted(r.doc_id for r in decontaminate(docs, bench).collect()) == [2, 3, 4]
+    assert sorted(r.doc_id for r in decontaminate(docs, bench).collect()) == [2, 3, 4, 6, 6]  # 5 is a short item as a whole
     cut = {r.doc_id: r.text for r in decontaminate(docs, bench, remove="spans").collect()}
-    assert cut[1] == "before, ! after" and cut[6] == "A  here" and cut[3] is None
+    assert cut[1] == "before, ! after" and cut[5] == "" and cut[6] == "A SHORT-item here" and cut[3] is None
 
 
 LANGUAGES = {"aa": "kalo mira tesu", "bb": "schwunz grop pfelt", "cc": "oiseau quelle mieux"}
@@ -92,3 +95,33 @@ def test_personal_data_is_located(spark):
 def test_unknown_removal_is_refused(spark):
     with pytest.raises(ValueError):
         decontaminate(spark.range(1).selectExpr("id AS doc_id", "'' AS text"), spark.range(0), remove="nothing")
+
+
+def test_long_runs_of_digits_and_long_texts(spark):
+    """The key is made up for the test."""
+    texts = ["7" * 1_000_000, "1." * 200_000, "word " * 300_000 + "key = c4ca4238a0b923820dcc509a6f75849b", "x 1.2.3.4.5.6.7.8 y"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.id: (r.base, r.spans) for r in personal_data.find_personal_data(docs).collect()}
+    assert got[0][0] == [] and len(got[1][0]) == 50_000
+    assert [tuple(s) for s in got[3][0]] == [(2, 9, "ip"), (10, 17, "ip")]
+    assert [(s.start, s.kind) for s in got[2][1]] == [(1_500_006, "key")]
+
+
+def test_words_between_certain_ones_decode_like_whole_texts():
+    field = personal_data.trained_field()
+    rng = np.random.default_rng(4)
+    texts = [" ".join(rng.choice(["the", "A1b2C3d4E5", "x9", "DE12500105170648489890", "=", "word", "12"], 40)) for _ in range(50)]
+    found = words(pa.array(texts), SPACED)
+    shapes = personal_data.word_shapes(found)
+    got, score = field.decode(shapes, found.row), field.emissions(shapes)
+    for row in range(len(texts)):
+        at = np.flatnonzero(found.row == row)
+        best, came = score[at[0]], []
+        for t in at[1:]:
+            ways = best[:, None] + field.moves
+            came.append(ways.argmax(axis=0))
+            best = ways.max(axis=0) + score[t]
+        states = [int(best.argmax())]
+        for back in reversed(came):
+            states.append(int(back[states[-1]]))
+        assert got[at].tolist() == states[::-1]

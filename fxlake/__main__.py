@@ -14,13 +14,13 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from fxlake.plans import (analytics, audits, calendars, carry, clean, feed, fixes, point_in_time, readers, refresh, returns,
-                          sheets, signals)
+from fxlake.plans import (analytics, audits, calendars, carry, clean, feed, fixes, imm_curve, point_in_time, readers, refresh,
+                          returns, sheets, signals, versions)
 from fxlake.session import configure
 from fxlake.streaming import feed_streams
 
 MODULES = (returns, carry, readers, calendars, fixes, sheets, feed, refresh, audits, analytics, clean, signals, point_in_time,
-           feed_streams)
+           imm_curve, versions, feed_streams)
 
 
 def jobs() -> dict:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,14 +13,14 @@ from fxlake.sources.lake import read_table, rebuild_table
 from fxlake.tables import CLEAN_RATES, RATE_KEYS
 
 
-def usable_rates(rates: DataFrame) -> DataFrame:
-    """One row per key whose stored rows are identical, with both rates finite and above 0."""
+def usable_rates(rates: DataFrame, finite: Sequence[str] = ("rate", "UnitPerUSD")) -> DataFrame:
+    """One row per key whose stored rows are identical, with finite rates above 0."""
     row = F.struct("tenor", "rate", "UnitPerUSD")
     agreed = (rates.where(F.col("asof_dt").isNotNull()).groupBy(*RATE_KEYS)
               .agg(F.min(row).alias("row"), F.max(row).alias("most")).where(F.col("row").eqNullSafe(F.col("most")))
               .select(*RATE_KEYS, "row.*"))
     # NaN is greater than infinity in Spark, so the upper bound excludes it too
-    return agreed.where(" AND ".join(f"{c} > 0 AND {c} < double('infinity')" for c in ("rate", "UnitPerUSD")))
+    return agreed.where(" AND ".join(f"{c} > 0 AND {c} < double('infinity')" for c in finite))
 
 
 def clean_rates(rates: DataFrame, max_steps: int = 5) -> DataFrame:

@@ -122,6 +122,24 @@ SIGNALS_SCHEMA = T.StructType(
 # Research features per date, currency and signal.
 SIGNALS = TableSpec("signals", SIGNALS_SCHEMA, ("asof_dt", "currency", "signal"))
 
+IMM_FORWARDS_SCHEMA = T.StructType(
+    [
+        T.StructField("asof_dt", T.DateType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("imm_dt", T.DateType()),
+        T.StructField("days", T.IntegerType()),
+        T.StructField("rate", T.DoubleType()),
+        T.StructField("UnitPerUSD", T.DoubleType()),
+        T.StructField("carry", T.DoubleType()),
+    ]
+)
+# Forward rates to the next IMM dates.
+IMM_FORWARDS = TableSpec("imm_forwards", IMM_FORWARDS_SCHEMA, ("asof_dt", "currency", "imm_dt"))
+# Every rate with the time in which it was the known one.
+RATE_VERSIONS = TableSpec("rate_versions", T.StructType([*EXCHANGE_RATE_SCHEMA.fields, T.StructField("valid_from", T.TimestampType()),
+                                                         T.StructField("valid_to", T.TimestampType())]),
+                          (*RATE_KEYS, "valid_from"))
+
 FEED_QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("quote_id", T.LongType()),

@@ -15,11 +15,11 @@ import inspect
 from pyspark.sql import SparkSession
 
 from fxlake.plans import (analytics, audits, calendars, carry, clean, feed, fixes, imm_curve, point_in_time, readers, refresh,
-                          returns, sheets, signals, versions)
+                          returns, risk, sheets, signals, strategy, versions)
 from fxlake.session import configure
 from fxlake.streaming import feed_streams
 
-MODULES = (returns, carry, readers, calendars, fixes, sheets, feed, refresh, audits, analytics, clean, signals, point_in_time,
+MODULES = (returns, carry, readers, calendars, fixes, sheets, feed, refresh, audits, analytics, clean, signals, strategy, risk, point_in_time,
            imm_curve, versions, feed_streams)
 
 

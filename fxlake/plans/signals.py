@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxlake.operators.calendar import observation_calendar
@@ -24,20 +26,22 @@ def signal_inputs(rates: DataFrame, carry: DataFrame) -> DataFrame:
             .select("asof_dt", "currency", "carry", "total_return"))
 
 
-def signal_rows(inputs: DataFrame) -> DataFrame:
-    """Carry and momentum per date and currency, standardised across the currencies of the date.
+def research_inputs(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The signal inputs, checkpointed, and the calendar of the return jobs."""
+    inp = Inputs(spark, source_dir, lake_dir)
+    rates, carry = inp.rates(), inp.carry()
+    panel = spot_panel(rates).join(resolved_carry(carry, 90), ["asof_dt", "currency"])
+    return signal_inputs(rates, carry).checkpoint(), observation_calendar(panel)
 
-    Momentum compounds the currency's latest returns; gaps are skipped, and
-    there is no row before it has enough of them.
-    """
-    series = Window.partitionBy("currency").orderBy("asof_dt")
 
-    def momentum(n: int) -> F.Column:
-        latest = series.rowsBetween(1 - n, 0)
-        return F.when(F.count("*").over(latest) == n, F.product(1 + F.col("total_return")).over(latest) - 1)
+def momentum(n: int) -> Column:
+    """The currency's latest ``n`` returns compounded, or null while it has fewer."""
+    latest = Window.partitionBy("currency").orderBy("asof_dt").rowsBetween(1 - n, 0)
+    return F.when(F.count("*").over(latest) == n, F.product(1 + F.col("total_return")).over(latest) - 1)
 
-    values = inputs.select("asof_dt", "currency", "carry", *[momentum(n).alias(name) for name, n in MOMENTUM.items()])
-    rows = values.unpivot(["asof_dt", "currency"], ["carry", *MOMENTUM], "signal", "value").where("value IS NOT NULL")
+
+def standardised(rows: DataFrame) -> DataFrame:
+    """Rows ``(asof_dt, currency, signal, value)`` with z-scores across the currencies of each date and signal."""
     peers = Window.partitionBy("asof_dt", "signal")
     value = F.col("value")
     score = F.try_divide(value - F.avg(value).over(peers), F.stddev_samp(value).over(peers))
@@ -45,6 +49,17 @@ def signal_rows(inputs: DataFrame) -> DataFrame:
                        F.when(F.min(value).over(peers) < F.max(value).over(peers), score).alias("zscore"))
 
 
+def signal_rows(inputs: DataFrame) -> DataFrame:
+    """Carry and momentum per date and currency, standardised across the currencies of the date.
+
+    Momentum compounds the currency's latest returns; gaps are skipped, and
+    there is no row before it has enough of them.
+    """
+    values = inputs.select("asof_dt", "currency", "carry", *[momentum(n).alias(name) for name, n in MOMENTUM.items()])
+    return standardised(values.unpivot(["asof_dt", "currency"], ["carry", *MOMENTUM], "signal", "value")
+                        .where("value IS NOT NULL"))
+
+
 def build_signal_table(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Write the signals as ``features/signals`` in place of an earlier build; returns the table."""
     lake = Lake.open(spark, lake_dir)
@@ -67,26 +82,31 @@ def holding_periods(calendar: DataFrame) -> DataFrame:
                          F.coalesce(F.count_if("is_reset").over(earlier), F.lit(0)).alias("period"))
 
 
-def backtest(inputs: DataFrame, signals: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Daily results of one portfolio per signal, weighted by z-score and reset monthly.
+def reset_weights(signals: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each currency's weight ``(signal, currency, period, weight)`` in the period that follows a reset."""
+    total = F.sum(F.abs("zscore")).over(Window.partitionBy("signal", "asof_dt"))
+    return (signals.where("zscore IS NOT NULL").join(F.broadcast(periods.where("is_reset")), "asof_dt")
+            .select("signal", "currency", (F.col("period") + 1).alias("period"),
+                    F.try_divide("zscore", total).alias("weight")))
+
+
+def backtest(inputs: DataFrame, signals: DataFrame, calendar: DataFrame,
+             names: Sequence[str] = ("carry", *MOMENTUM)) -> DataFrame:
+    """Daily results of one portfolio per signal in ``names``, weighted by z-score and reset monthly.
 
     A currency's weight is its z-score on the reset date over the sum of all
     absolute ones, held from the next date up to the next reset.  A missing
     return counts as 0.  Rows start after the first reset with any weight.
     """
     periods = F.broadcast(holding_periods(calendar))
-    total = F.sum(F.abs("zscore")).over(Window.partitionBy("signal", "asof_dt"))
-    weights = (signals.where("zscore IS NOT NULL").join(periods.where("is_reset"), "asof_dt")
-               .select("signal", "currency", (F.col("period") + 1).alias("period"),
-                       F.try_divide("zscore", total).alias("weight")).checkpoint())
+    weights = reset_weights(signals, periods).checkpoint()
     closed = weights.select("signal", "currency", (F.col("period") + 1).alias("period"), (-F.col("weight")).alias("weight"))
     turnover = (weights.union(closed).groupBy("signal", "currency", "period").agg(F.abs(F.sum("weight")).alias("change"))
                 .groupBy("signal", "period").agg(F.sum("change").alias("change")))
     earned = (inputs.join(periods, "asof_dt").join(weights, ["period", "currency"]).groupBy("signal", "asof_dt")
               .agg(F.sum(F.col("weight") * F.col("total_return")).alias("earned")))
     starts = weights.where("weight <> 0").groupBy("signal").agg(F.min("period").alias("start"))
-    names = F.array(*[F.lit(name) for name in ("carry", *MOMENTUM)])
-    days = (periods.select("*", F.explode(names).alias("signal")).join(F.broadcast(starts), "signal")
+    days = (periods.select("*", F.explode(F.lit(list(names))).alias("signal")).join(F.broadcast(starts), "signal")
             .where("period >= start").join(earned, ["signal", "asof_dt"], "left")
             .join(turnover, ["signal", "period"], "left")
             .select("signal", "asof_dt", F.coalesce("earned", F.lit(0.0)).alias("portfolio_return"),
@@ -100,15 +120,12 @@ def backtest(inputs: DataFrame, signals: DataFrame, calendar: DataFrame) -> Data
 
 def backtest_signals(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Backtest every signal on the stored rates and carry; returns daily return, level, drawdown and turnover."""
-    inp = Inputs(spark, source_dir, lake_dir)
-    rates, carry = inp.rates(), inp.carry()
-    panel = spot_panel(rates).join(resolved_carry(carry, 90), ["asof_dt", "currency"])
-    inputs = signal_inputs(rates, carry).checkpoint()
-    return backtest(inputs, signal_rows(inputs), observation_calendar(panel))
+    inputs, calendar = research_inputs(spark, source_dir, lake_dir)
+    return backtest(inputs, signal_rows(inputs), calendar)
 
 
 # DuckDB statements of the jobs, used by the tests as independent checks.
-_SIGNALS = sql.daily_returns_sql(1) + """,
+SIGNAL_ROWS_SQL = sql.daily_returns_sql(1) + """,
 i AS (SELECT * FROM ret WHERE isfinite(total_return) AND spot_return > -1),
 m AS (SELECT asof_dt, currency, c1 AS carry,
              CASE WHEN count(*) OVER a = 21 THEN product(1 + total_return) OVER a - 1 END AS mom_1m,
@@ -123,9 +140,10 @@ sig AS (SELECT asof_dt, currency, signal, value, count(*) OVER d AS n_ccy,
                     THEN (value - avg(value) OVER d) / stddev_samp(value) OVER d END AS zscore
         FROM l WINDOW d AS (PARTITION BY asof_dt, signal))"""
 
-SIGNALS_SQL = _SIGNALS + " SELECT * FROM sig"
+SIGNALS_SQL = SIGNAL_ROWS_SQL + " SELECT * FROM sig"
 
-BACKTEST_SQL = _SIGNALS + """,
+# Daily portfolio returns of the signals in a CTE ``sig``, on the returns in ``i`` and the dates in ``cal``.
+PORTFOLIOS_SQL = """
 resets AS (SELECT reset_dt, lag(reset_dt) OVER (ORDER BY reset_dt) AS before
            FROM (SELECT max(asof_dt) AS reset_dt FROM cal GROUP BY date_trunc('month', asof_dt))),
 w AS (SELECT signal, reset_dt, currency, zscore / sum(abs(zscore)) OVER (PARTITION BY signal, reset_dt) AS weight
@@ -145,7 +163,9 @@ turned AS (SELECT signal, asof_dt, sum(abs(change)) AS turnover FROM (
                JOIN w ON w.signal = d.signal AND w.reset_dt = d.before WHERE is_first)
              GROUP BY signal, asof_dt, currency) GROUP BY signal, asof_dt),
 daily AS (SELECT signal, asof_dt, coalesce(earned, 0) AS portfolio_return, coalesce(turnover, 0) AS turnover
-          FROM days LEFT JOIN earned USING (signal, asof_dt) LEFT JOIN turned USING (signal, asof_dt)),
+          FROM days LEFT JOIN earned USING (signal, asof_dt) LEFT JOIN turned USING (signal, asof_dt))"""
+
+BACKTEST_SQL = SIGNAL_ROWS_SQL + "," + PORTFOLIOS_SQL + """,
 v AS (SELECT *, 100 * product(1 + portfolio_return) OVER (PARTITION BY signal ORDER BY asof_dt) AS level FROM daily)
 SELECT signal, asof_dt, portfolio_return, level,
        level / greatest(100, max(level) OVER (PARTITION BY signal ORDER BY asof_dt)) - 1 AS drawdown, turnover FROM v"""

@@ -19,8 +19,8 @@ from fxlake.plans import (analytics, audits, calendars, carry, clean, feed, fixe
 from fxlake.session import configure
 from fxlake.streaming import feed_streams
 
-MODULES = (returns, carry, readers, calendars, fixes, sheets, feed, refresh, audits, analytics, clean, signals, strategy, risk, point_in_time,
-           imm_curve, versions, feed_streams)
+MODULES = (returns, carry, readers, calendars, fixes, sheets, feed, refresh, audits, analytics, clean, signals, strategy, risk,
+           point_in_time, imm_curve, versions, feed_streams)
 
 
 def jobs() -> dict:

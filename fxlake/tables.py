@@ -212,6 +212,23 @@ FEED_ARRIVALS_SCHEMA = T.StructType(
 # Every record that has arrived, once, so that re-deliveries are not counted again.
 FEED_ARRIVALS = TableSpec("feed_arrivals", FEED_ARRIVALS_SCHEMA, ("quote_id",), partition_from="received_at")
 
+SPOT_GUARD_SCHEMA = T.StructType(
+    [
+        T.StructField("quote_id", T.LongType()),
+        T.StructField("asof_dt", T.DateType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("quote", T.DoubleType()),
+        T.StructField("level", T.DoubleType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("arrived_month", T.DateType()),
+    ]
+)
+# Every usable spot quote with the level it met and its verdict.
+SPOT_GUARD = TableSpec("spot_guard", SPOT_GUARD_SCHEMA, ("quote_id",), partition_from="arrived_month")
+# Each currency's last quote of a month, from which later months go on.
+SPOT_GUARD_ENDS = TableSpec("spot_guard_ends", SPOT_GUARD_SCHEMA, ("currency", "arrived_month"), partition_from="arrived_month")
+
 # The winning feed record per (asof_dt, currency, tenor), kept so that later
 # arrivals can be compared with the current winner.
 FEED_LATEST = TableSpec("feed_latest", FEED_LATEST_SCHEMA, ("asof_dt", "currency", "tenor"))

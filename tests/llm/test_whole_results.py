@@ -136,3 +136,46 @@ def test_document_shards(spark, folder, documents):
         slots[r.shard].append(r.slot)
     assert set(slots) == set(range(16)) and all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
+
+
+def test_near_copy_groups(spark, folder, documents):
+    def shingles(text):
+        found = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
+        return frozenset(tuple(found[i:i + 3]) for i in range(max(1, len(found) - 2))) if found else frozenset()
+
+    sets = {r.doc_id: shingles(r.text) for r in documents}
+    component, holders = {doc: doc for doc in sets}, defaultdict(list)
+    for doc in sorted(sets):
+        shared = Counter(other for shingle in sets[doc] for other in holders[shingle])
+        for other, n in shared.items():
+            if 100 * n >= 90 * (len(sets[doc]) + len(sets[other]) - n) and component[doc] != component[other]:
+                least, gone = sorted((component[doc], component[other]))
+                component = {d: least if c == gone else c for d, c in component.items()}
+        for shingle in sets[doc]:
+            holders[shingle].append(doc)
+    expected = [(r.doc_id, len(sets[r.doc_id]), component[r.doc_id]) for r in documents]
+    _same(queries.near_copy_groups(spark, folder), ["doc_id", "n_shingles", "component_id"], expected)
+
+
+def _fold(doc_id: int, folds: int) -> int:
+    return zlib.crc32(str(doc_id).encode()) % folds
+
+
+def test_quality_of_held_out_documents(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    found = queries.document_quality(spark, folder).collect()
+    assert all(r.held_out == (_fold(r.doc_id, 5) == 0) and r.predicted == (r.score >= 0.3) and 0 <= r.score <= 1 for r in found)
+    label = dict(queries.table(spark, folder, "labels").where("quality IS NOT NULL").select("doc_id", "quality").collect())
+    good, bad = ([r.score for r in found if r.held_out and label.get(r.doc_id) == q] for q in (1, 0))
+    assert good and bad
+    assert sum((g > b) + (g == b) / 2 for g in good for b in bad) >= 0.95 * len(good) * len(bad)
+
+
+def test_language_of_held_out_documents(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    rows = {r.doc_id: r for r in queries.table(spark, folder, "documents").select("doc_id", "text", "lang").collect()}
+    found = queries.document_languages(spark, folder).collect()
+    assert len(found) == len(rows) and all(r.held_out == (_fold(r.doc_id, 4) == 2) and 0 <= r.score <= 1 for r in found)
+    assert all((r.lang_pred == "und") == (not any(map(str.isalpha, rows[r.doc_id].text or ""))) for r in found)
+    judged = [r.lang_pred == rows[r.doc_id].lang for r in found if r.held_out and rows[r.doc_id].lang and r.lang_pred != "und"]
+    assert sum(judged) >= 0.95 * len(judged) > 0

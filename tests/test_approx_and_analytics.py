@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from compare import duck
 from fxlake.plans import analytics, carry, feed, readers, returns
 from fxlake.plans.analytics import daily_returns
+from fxlake.plans.common import Inputs
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
@@ -142,6 +143,24 @@ def test_forecast_scores_only_held_out_dates(spark, sf, daily):
     assert float(np.mean(err ** 2)) <= 1.01 * float(np.mean(naive ** 2))
 
 
+def test_forecast_learns_from_finite_returns_only(spark, data_dir, tmp_path):
+    # infinite rates made up for this test, one among the dates to learn from and one among the last
+    folder = os.path.join(data_dir, "sf0.01")
+    inp = Inputs(spark, folder)
+    days = sorted(r.asof_dt for r in daily_returns(spark, folder).where("currency = 'JPY'").collect())
+    broken = (F.col("currency") == "JPY") & (F.col("tenor_days") == 0) & F.col("asof_dt").isin(days[20], days[-10])
+    (inp.rates().withColumn("UnitPerUSD", F.when(broken, float("inf")).otherwise(F.col("UnitPerUSD")))
+     .write.parquet(str(tmp_path / "rate_store.parquet")))
+    inp.carry().write.parquet(str(tmp_path / "carry_store.parquet"))
+    whole = {(r.asof_dt, r.currency) for r in daily_returns(spark, str(tmp_path)).collect()}
+    pred = analytics.next_day_return_forecast(spark, str(tmp_path)).collect()
+    assert {(r.asof_dt, r.currency) for r in pred} <= whole
+    for r in pred:
+        known = all(math.isfinite(x) for x in (r.carry, r.total_return, r.mean_recent))
+        assert (r.predicted_return is not None and math.isfinite(r.predicted_return)) == known
+    assert any(r.predicted_return is None for r in pred)
+
+
 def test_index_levels_compound_daily_returns(spark, sf, daily):
     got = analytics.return_index_levels(spark, sf).where(F.col("currency") == "JPY").orderBy("asof_dt").collect()
     xs = sorted((r["asof_dt"], r["total_return"]) for r in daily if r["currency"] == "JPY")

@@ -106,6 +106,21 @@ def test_stream_aggregates_equal_batch(spark, con, feed_parts, lake_dir):
     assert diff(_rows(latest), exp, latest.columns) is None
 
 
+@pytest.mark.parametrize("stream, statement", [
+    (feed_streams.stream_latest_spot, None),
+    (feed_streams.stream_quote_guard, None),
+])
+def test_streams_read_a_feed_stored_as_a_folder(spark, sf, con, feed_parts, tmp_path, stream, statement):
+    table = tmp_path / "quote_feed.parquet"
+    table.mkdir()
+    for p in feed_parts[1]:
+        os.link(p, table / p.name)
+    out = stream(spark, str(tmp_path))
+    expected = con.execute(statement).fetchall() if statement else _rows(stream(spark, sf))
+    assert expected
+    assert diff(_rows(out), expected, out.columns, keeps_nan=statement == feed.FEED_QUARANTINE_SQL) is None
+
+
 def test_staging_rerun_leaves_store_unchanged(spark, sf, lake_dir):
     sheets.stage_exchange_rates(spark, sf, lake_dir=lake_dir)
     lake = Lake(lake_dir)

@@ -111,6 +111,7 @@ def test_stream_aggregates_equal_batch(spark, con, feed_parts, lake_dir):
     (feed_streams.stream_quote_guard, None),
     (feed_streams.stream_feed_quarantine, feed.FEED_QUARANTINE_SQL),
     (feed_streams.stream_stage_quote_feed, feed.STAGED_FEED_SQL),
+    (feed_streams.stream_quote_counts_by_hour, None),
 ])
 def test_streams_read_a_feed_stored_as_a_folder(spark, sf, con, feed_parts, tmp_path, stream, statement):
     table = tmp_path / "quote_feed.parquet"

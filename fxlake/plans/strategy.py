@@ -36,13 +36,14 @@ def forecast_power(signals: DataFrame, later: DataFrame) -> DataFrame:
     """Mean and spread of the daily rank correlation between a signal and the later returns.
 
     Ranks are doubled, which makes shared ones whole, so the sign of a
-    correlation is exact.
+    correlation is exact.  A value's ties stand beside it in the order that
+    ranks it, so each side of a day is sorted once.
     """
     day = ["signal", "horizon", "asof_dt"]
 
     def doubled_rank(name: str) -> F.Column:
-        ties = F.count("*").over(Window.partitionBy(*day, name))
-        return 2 * F.rank().over(Window.partitionBy(*day).orderBy(name)) + ties - 1
+        order = Window.partitionBy(*day).orderBy(name)
+        return 2 * F.rank().over(order) + F.count("*").over(order.rangeBetween(0, 0)) - 1
 
     ranked = (signals.select("asof_dt", "currency", "signal", "value").join(later, ["asof_dt", "currency"])
               .select(*day, doubled_rank("value").alias("x"), doubled_rank("later").alias("y")))

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from fxlake.plans import analytics, audits, carry, feed, fixes, readers, returns
+from fxlake.plans import analytics, audits, carry, feed, fixes, readers, returns, strategy
 from fxlake.plans.common import Inputs
 
 
@@ -104,3 +104,10 @@ def test_backfill_month_filter_is_pushed(spark, sf):
     m, nxt = dt.date(2024, 6, 1), dt.date(2024, 7, 1)
     text = _formatted(feed.where((F.col("asof_dt") >= F.lit(m)) & (F.col("asof_dt") < F.lit(nxt))))
     assert "GreaterThanOrEqual(asof_dt,2024-06-01)" in text and "LessThan(asof_dt,2024-07-01)" in text
+
+
+def test_forecast_power_sorts_each_side_of_a_day_once(spark):
+    signals = spark.range(9).selectExpr("current_date() AS asof_dt", "string(id) AS currency", "'carry' AS signal", "double(id) AS value")
+    later = spark.range(9).selectExpr("current_date() AS asof_dt", "string(id) AS currency", "1 AS horizon", "double(-id) AS later")
+    plan = strategy.forecast_power(signals, later)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 2

@@ -54,6 +54,33 @@ def test_backfill_resumes_and_ends_equal_to_one_shot(spark, sf, con, lake_dir, m
     assert diff(_rows(again), con.execute(feed.STAGED_FEED_SQL).fetchall(), again.columns) is None
 
 
+def test_backfill_stages_the_feed_once(spark, sf, con, lake_dir, monkeypatch):
+    staged = []
+
+    def counting(records):
+        staged.append(1)
+        return feed.rates_from_winners(feed.winning_quotes(feed.stageable(records)))
+
+    monkeypatch.setattr(feed, "staged_feed", counting)
+    full = feed.incremental_history_backfill(spark, sf, lake_dir=lake_dir)
+    assert diff(_rows(full), con.execute(feed.STAGED_FEED_SQL).fetchall(), full.columns) is None
+    assert len(staged) == 1
+
+
+def test_upsert_writes_a_new_month_once(spark, lake_dir, monkeypatch):
+    def rates(*rows):
+        return spark.createDataFrame([(day, "EUR", 0, "SPOT", rate, rate) for day, rate in rows], EXCHANGE_RATE.schema)
+
+    path = f"{lake_dir}/rates"
+    upsert(spark, rates((date(2024, 1, 5), 1.1)), EXCHANGE_RATE, path)
+    with monkeypatch.context() as patched:
+        patched.setattr(lake_tables, "_replace_partitions", None)
+        upsert(spark, rates((date(2024, 2, 5), 1.2)), EXCHANGE_RATE, path)
+    upsert(spark, rates((date(2024, 2, 6), 1.3)), EXCHANGE_RATE, path)
+    stored = read_table(spark, EXCHANGE_RATE, path).orderBy("asof_dt").select("asof_dt", "rate")
+    assert _rows(stored) == [(date(2024, 1, 5), 1.1), (date(2024, 2, 5), 1.2), (date(2024, 2, 6), 1.3)]
+
+
 @pytest.fixture(scope="module")
 def feed_parts(spark, sf, tmp_path_factory):
     """The feed split into arrival-ordered files, as a vendor would deliver it."""

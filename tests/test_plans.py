@@ -111,3 +111,7 @@ def test_forecast_power_sorts_each_side_of_a_day_once(spark):
     later = spark.range(9).selectExpr("current_date() AS asof_dt", "string(id) AS currency", "1 AS horizon", "double(-id) AS later")
     plan = strategy.forecast_power(signals, later)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Window [") == 2
+
+
+def test_staging_reads_the_feed_once(spark, sf):
+    assert _plan(feed.staged_feed(Inputs(spark, sf).feed())).count("FileScan parquet") == 1
